@@ -427,3 +427,210 @@ GPS_CLEAN_REPORT = (
     "UNION ALL SELECT 2, 'dedup', c1, c2, c1 - c2 FROM c UNION ALL SELECT 3, 'position', c2, c3, c2 - c3 FROM c "
     "UNION ALL SELECT 4, 'speed_range', c3, c4, c3 - c4 FROM c UNION ALL SELECT 5, 'time_format', c4, c4, t5 FROM c)"
 )
+
+# Cleaning requests ----------------------------------------------------------------------
+
+
+def _any(arr: str, pred: str, var: str = "x") -> str:
+    return f"(len(list_filter(coalesce({arr}, []), lambda {var}: coalesce({pred}, false))) > 0)"
+
+
+def _int_text(x: str) -> str:
+    return f"coalesce(regexp_full_match({x}, '[+-]?[0-9]+'), false)"
+
+
+def _bad_fmt(x: str) -> str:
+    return f"({x} IS NULL OR {x} = '' OR regexp_matches(regexp_replace({x}, '[yMdHms]', '', 'g'), '\\pL'))"
+
+
+_UNKNOWN_TABLE = "NOT coalesce(x IN ('41', '31', '32'), false)"
+_UNKNOWN_FIELD = "NOT coalesce(f.rule IN ('11', '12', '42', '33', '34', '2'), false)"
+_BAD_RANGE = (
+    f"f.rule = '42' AND (NOT {_int_text('f.start_reasonable')} OR NOT {_int_text('f.end_reasonable')} "
+    "OR TRY_CAST(f.start_reasonable AS DECIMAL(38,0)) > TRY_CAST(f.end_reasonable AS DECIMAL(38,0)))"
+)
+_BAD_FORMAT = f"f.rule = '2' AND ({_bad_fmt('f.old_format')} OR {_bad_fmt('f.new_format')})"
+
+VALIDATE_CLEAN_SPECS = (
+    "WITH j AS (SELECT DISTINCT ON (auto_id) * FROM clean_jobs), r AS (SELECT auto_id, CASE "
+    "WHEN len(coalesce(all_rule, [])) = 0 AND len(coalesce(fields_rule, [])) = 0 THEN 'no_rules' "
+    f"WHEN {_any('all_rule', _UNKNOWN_TABLE)} OR {_any('fields_rule', _UNKNOWN_FIELD, 'f')} THEN 'unknown_code' "
+    f"WHEN {_any('all_rule', chr(120) + ' IN (' + repr('31') + ', ' + repr('32') + ')')} "
+    "AND (sensitive_content IS NULL OR sensitive_content = '') THEN 'missing_word' "
+    f"WHEN {_any('all_rule', 'x = ' + repr('32'))} AND replace_content IS NULL THEN 'missing_replacement' "
+    f"WHEN {_any('fields_rule', 'f.index IS NULL OR f.index < 0', 'f')} THEN 'bad_index' "
+    f"WHEN {_any('fields_rule', 'f.rule = ' + repr('12') + ' AND f.fill_content IS NULL', 'f')} THEN 'missing_fill' "
+    f"WHEN {_any('fields_rule', _BAD_RANGE, 'f')} THEN 'bad_range' "
+    f"WHEN {_any('fields_rule', _BAD_FORMAT, 'f')} THEN 'bad_format' "
+    "WHEN table_delim = '' THEN 'bad_delimiter' END AS reason FROM j) "
+    "SELECT auto_id, reason IS NULL AS valid, reason FROM r"
+)
+
+EXPAND_CLEAN_SPECS = (
+    "WITH j AS (SELECT DISTINCT ON (auto_id) * FROM clean_jobs), "
+    "t AS (SELECT auto_id, generate_subscripts(all_rule, 1) AS i, unnest(all_rule) AS rule, sensitive_content, "
+    "replace_content FROM j WHERE all_rule IS NOT NULL), "
+    "f AS (SELECT auto_id, generate_subscripts(fields_rule, 1) AS i, unnest(fields_rule) AS fr, "
+    "len(coalesce(all_rule, [])) AS n FROM j WHERE fields_rule IS NOT NULL) "
+    "SELECT auto_id, CAST(i AS INTEGER) AS step, 'table' AS kind, rule, CAST(NULL AS INTEGER) AS field_index, "
+    "CAST(NULL AS VARCHAR) AS fill_content, CAST(NULL AS VARCHAR) AS low, CAST(NULL AS VARCHAR) AS high, "
+    "CAST(NULL AS VARCHAR) AS old_format, CAST(NULL AS VARCHAR) AS new_format, "
+    "CASE WHEN rule IN ('31', '32') THEN sensitive_content END AS word, "
+    "CASE WHEN rule = '32' THEN replace_content END AS replacement FROM t "
+    "UNION ALL SELECT auto_id, CAST(n + i AS INTEGER), 'field', fr.rule, fr.index, fr.fill_content, "
+    "fr.start_reasonable, fr.end_reasonable, fr.old_format, fr.new_format, NULL, NULL FROM f"
+)
+
+# The SQL service -------------------------------------------------------------------------
+
+PREVIEW_ROWS = (
+    "SELECT CAST(row_number() OVER () AS INTEGER) AS rank, row_text FROM (SELECT concat_ws(chr(1), "
+    "coalesce(vehicleno, 'null'), coalesce(CAST(speed AS VARCHAR), 'null'), coalesce(recevicetime, 'null'), "
+    "coalesce(dt, 'null')) AS row_text FROM gps_reports ORDER BY dt NULLS FIRST, vehicleno NULLS FIRST, "
+    "recevicetime NULLS FIRST, speed NULLS FIRST LIMIT 100)"
+)
+
+EXPORT_RESULT = (
+    "SELECT concat_ws('|', coalesce(vehicleno, 'null'), coalesce(dt, 'null'), CAST(count(*) AS VARCHAR), "
+    "coalesce(CAST(max(speed) AS VARCHAR), 'null')) AS line FROM gps_reports GROUP BY vehicleno, dt"
+)
+
+_FIRST = (
+    "first AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY msg_key ORDER BY enqueued_at) AS rn "
+    "FROM sql_requests) WHERE rn = 1)"
+)
+
+DEDUP_SQL_REQUESTS = (
+    f"WITH {_FIRST}, agg AS (SELECT msg_key, min(enqueued_at) AS first_at, max(enqueued_at) AS last_at, "
+    "count(*) AS deliveries FROM sql_requests GROUP BY msg_key) "
+    "SELECT msg_key, sql_type, user_name, table_name, sql_string, data_path, sample_num, result_path, "
+    "result_resp, query_id, first_at, last_at, CAST(deliveries AS BIGINT) AS deliveries "
+    "FROM first JOIN agg USING (msg_key)"
+)
+
+_WORD = r"[\pL\pN_]"
+_PIECES = "string_split(sql_string, table_name)"
+_QUOTE = "chr(39)"
+
+
+def _quotes(x: str) -> str:
+    return f"(length({x}) - length(replace({x}, {_QUOTE}, '')))"
+
+
+_PREFIX_QUOTES = (
+    f"(coalesce(list_sum(list_transform({_PIECES}[1:i], lambda p: {_quotes('p')})), 0) "
+    f"+ (i - 1) * {_quotes('table_name')})"
+)
+_NAME_IN_TEXT = (
+    f"(table_name <> '' AND contains(sql_string, table_name) AND len(list_filter(range(1, len({_PIECES})), "
+    f"lambda i: regexp_matches({_PIECES}[i], '{_WORD}$') OR regexp_matches({_PIECES}[i + 1], '^{_WORD}') "
+    f"OR {_PREFIX_QUOTES} % 2 = 1)) > 0)"
+)
+
+
+def _blank(c: str) -> str:
+    return f"coalesce({_trim(c)} = '', true)"
+
+
+VALIDATE_SQL_REQUESTS = (
+    f"WITH {_FIRST}, r AS (SELECT msg_key, CASE "
+    f"WHEN {_blank('user_name')} THEN 'no_user' WHEN {_blank('table_name')} THEN 'no_table' "
+    f"WHEN {_blank('sql_string')} THEN 'no_sql' "
+    "WHEN NOT coalesce(regexp_full_match(sample_num, '[0-9]+') AND TRY_CAST(sample_num AS DECIMAL(38,0)) > 0, false) "
+    "THEN 'bad_sample_num' WHEN coalesce(data_path = '', true) THEN 'no_data_path' "
+    "WHEN coalesce(sql_type <> 'dataView', true) AND coalesce(result_path IN ('', 'Empty'), true) "
+    "THEN 'no_result_path' WHEN coalesce(result_resp = '', true) THEN 'no_delimiter' END AS reason, "
+    f"coalesce({_NAME_IN_TEXT}, false) AS name_in_text FROM first) "
+    "SELECT msg_key, reason IS NULL AS valid, reason, name_in_text FROM r"
+)
+
+USER_VIEW_REGISTRY = (
+    "WITH r AS (SELECT * FROM sql_requests WHERE data_path IS NOT NULL AND data_path <> ''), "
+    "l AS (SELECT *, row_number() OVER (PARTITION BY user_name, table_name ORDER BY enqueued_at DESC, "
+    "data_path DESC) AS rn, count(*) OVER (PARTITION BY user_name, table_name) AS n FROM r) "
+    "SELECT user_name, table_name, data_path, enqueued_at AS registered_at, CAST(n AS BIGINT) AS registrations "
+    "FROM l WHERE rn = 1"
+)
+
+SQL_REQUEST_LOAD = (
+    "SELECT user_name, date_trunc('hour', enqueued_at) AS hour, CAST(count(*) AS BIGINT) AS deliveries, "
+    "CAST(count(DISTINCT msg_key) AS BIGINT) AS requests, CAST(count(DISTINCT table_name) AS BIGINT) AS tables, "
+    "CAST(count(DISTINCT msg_key) FILTER (WHERE sql_type = 'dataView') AS BIGINT) AS previews, "
+    "CAST(count(DISTINCT msg_key) FILTER (WHERE sql_type IS NULL OR sql_type <> 'dataView') AS BIGINT) AS exports "
+    "FROM sql_requests GROUP BY 1, 2"
+)
+
+# Ingest and the warehouse listing ----------------------------------------------------------
+
+_STOP = f"({_trim('col_name')} = '' OR starts_with(col_name, '#'))"
+_FIELDS = (
+    f"cut AS (SELECT db_name, table_name, min(position) FILTER (WHERE {_STOP}) AS c FROM source_columns GROUP BY 1, 2), "
+    "flds AS (SELECT s.db_name, s.table_name, list({'name': col_name, 'type': data_type, "
+    "'comment': coalesce(comment, '')} ORDER BY position) AS fields FROM source_columns s JOIN cut USING (db_name, table_name) "
+    "WHERE c IS NULL OR position < c GROUP BY 1, 2)"
+)
+
+INGEST_PROFILE = (
+    f"WITH {_FIELDS} SELECT (SELECT fields FROM flds WHERE db_name = 'track' AND table_name = 'gps_reports') AS fields, "
+    "CAST((SELECT count(*) FROM gps_reports) AS BIGINT) AS line_nums, "
+    "CAST((SELECT coalesce(sum(length), 0) FROM source_files WHERE contains(path, '/hive/warehouse/track.db/gps_reports/')) "
+    "AS BIGINT) AS file_size"
+)
+
+_HIDDEN = "len(list_filter(string_split(rest, '/'), lambda s: starts_with(s, '.') OR starts_with(s, '_'))) > 0"
+
+PROFILE_CATALOG_TABLES = (
+    f"WITH {_FIELDS}, t AS (SELECT DISTINCT db_name, table_name FROM source_columns), "
+    "head AS (SELECT db_name, table_name, min(position) AS h FROM source_columns WHERE col_name = '# col_name' "
+    "GROUP BY 1, 2), parts AS (SELECT s.db_name, s.table_name, list(col_name ORDER BY position) AS pc "
+    f"FROM source_columns s JOIN head USING (db_name, table_name) WHERE position > h AND {_trim('col_name')} <> '' "
+    "AND NOT starts_with(col_name, '#') GROUP BY 1, 2), "
+    "f AS (SELECT t.db_name, t.table_name, length, "
+    "substr(path, strpos(path, '/hive/warehouse/' || t.db_name || '.db/' || t.table_name || '/') "
+    "+ length('/hive/warehouse/' || t.db_name || '.db/' || t.table_name || '/')) AS rest "
+    "FROM t JOIN source_files ON contains(path, '/hive/warehouse/' || t.db_name || '.db/' || t.table_name || '/')), "
+    f"st AS (SELECT db_name, table_name, sum(length) AS file_size, count(*) FILTER (WHERE length > 0 AND NOT ({_HIDDEN})) "
+    "AS data_files FROM f GROUP BY 1, 2) "
+    "SELECT db_name, table_name, coalesce(fields, []) AS fields, coalesce(pc, []) AS partition_columns, "
+    "CAST(coalesce(file_size, 0) AS BIGINT) AS file_size, CAST(coalesce(data_files, 0) AS BIGINT) AS data_files "
+    "FROM t LEFT JOIN flds USING (db_name, table_name) LEFT JOIN parts USING (db_name, table_name) "
+    "LEFT JOIN st USING (db_name, table_name)"
+)
+
+_UD = r"'/home/([^/]+)/hive/warehouse/([^/]+)\.db/(.*)$'"
+WAREHOUSE_USAGE = (
+    f"WITH f AS (SELECT regexp_extract(path, {_UD}, 1) AS user_name, regexp_extract(path, {_UD}, 2) AS db_name, "
+    f"regexp_extract(path, {_UD}, 3) AS r, length FROM source_files WHERE regexp_matches(path, {_UD})), "
+    "g AS (SELECT *, CASE WHEN contains(r, '/') THEN split_part(r, '/', 1) END AS tbl, "
+    "CASE WHEN contains(r, '/') THEN substr(r, strpos(r, '/') + 1) ELSE '' END AS rest FROM f) "
+    "SELECT user_name, db_name, CAST(count(DISTINCT tbl) AS BIGINT) AS tables, CAST(count(*) AS BIGINT) AS files, "
+    "CAST(sum(length) AS BIGINT) AS bytes, CAST(count(*) FILTER (WHERE length = 0) AS BIGINT) AS empty_files, "
+    f"CAST(count(*) FILTER (WHERE {_HIDDEN}) AS BIGINT) AS hidden_files FROM g GROUP BY 1, 2"
+)
+
+_PT = r"'/hive/warehouse/([^/]+)\.db/([^/]+)/dt=([^/]+)/(.+)$'"
+PARTITION_FILE_STATS = (
+    f"WITH f AS (SELECT regexp_extract(path, {_PT}, 1) AS db_name, regexp_extract(path, {_PT}, 2) AS table_name, "
+    f"regexp_extract(path, {_PT}, 3) AS dt, regexp_extract(path, {_PT}, 4) AS rest, length, modified_at "
+    f"FROM source_files WHERE regexp_matches(path, {_PT})) "
+    f"SELECT db_name, table_name, dt, CAST(count(*) FILTER (WHERE length > 0 AND NOT ({_HIDDEN})) AS BIGINT) AS data_files, "
+    f"CAST(coalesce(sum(length) FILTER (WHERE length > 0 AND NOT ({_HIDDEN})), 0) AS BIGINT) AS data_bytes, "
+    "max(modified_at) AS last_modified FROM f GROUP BY 1, 2, 3"
+)
+
+VALIDATE_INGEST_REQUESTS = (
+    "WITH s AS (SELECT DISTINCT table_schema, table_name, data_length FROM db_table_sizes), "
+    "r AS (SELECT q.*, s.data_length FROM ingest_requests q LEFT JOIN s ON q.flag = 'mysql' "
+    "AND s.table_schema = q.parame[3] AND s.table_name = q.parame[6]), "
+    "c AS (SELECT *, CASE WHEN flag IS NULL OR flag NOT IN ('hive', 'mysql') THEN 'bad_flag' "
+    "WHEN parame IS NULL THEN 'no_params' "
+    "WHEN (flag = 'hive' AND len(parame) <> 4) OR (flag = 'mysql' AND len(parame) <> 8) THEN 'bad_arity' "
+    "WHEN flag = 'mysql' AND NOT coalesce(regexp_full_match(parame[2], '[0-9]+') "
+    "AND TRY_CAST(parame[2] AS INTEGER) BETWEEN 1 AND 65535, false) THEN 'bad_port' "
+    "WHEN flag = 'mysql' AND data_length IS NULL THEN 'unknown_size' "
+    "WHEN flag = 'mysql' AND data_length > 2147483648 THEN 'too_large' END AS reason FROM r) "
+    "SELECT auto_id, flag, reason IS NULL AS valid, reason, "
+    "CASE WHEN flag = 'hive' THEN parame[3] WHEN flag = 'mysql' THEN parame[7] END AS target, "
+    "CASE WHEN flag = 'mysql' THEN list_transform(parame, lambda x, i: CASE WHEN i = 5 THEN '***' ELSE x END) "
+    "ELSE parame END AS params_logged FROM c"
+)
