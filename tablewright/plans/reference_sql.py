@@ -634,3 +634,62 @@ VALIDATE_INGEST_REQUESTS = (
     "CASE WHEN flag = 'mysql' THEN list_transform(parame, lambda x, i: CASE WHEN i = 5 THEN '***' ELSE x END) "
     "ELSE parame END AS params_logged FROM c"
 )
+
+# The register's cleaning job ---------------------------------------------------------------
+
+
+def _select_all(src: str, values: dict[str, str]) -> str:
+    return "SELECT " + ", ".join(f"{values.get(c, c)} AS {c}" for c in RECORD) + f" FROM {src}"
+
+
+def _masked(src: str, key: str, pattern: str) -> str:
+    hit = _full(key, pattern)
+    return _select_all(src, {c: f"CASE WHEN {hit} THEN replace({c}, {key}, '*') ELSE {c} END" for c in RECORD})
+
+
+_CHAIN = (
+    f"{_BASE}, s1 AS (SELECT DISTINCT * FROM ({_trimmed_record('records')})), "
+    f"s2 AS (SELECT * FROM s1 WHERE NOT {_any_eq('spam')}), "
+    f"s3 AS ({_select_all('s2', {'name': f'CASE WHEN {_FILL_HIT} THEN ' + repr('unknown') + ' ELSE name END'})}), "
+    f"s4 AS (SELECT DISTINCT * FROM ({_trimmed_record('(SELECT * FROM s3 WHERE ' + _AGE + ' BETWEEN 18 AND 60)')})), "
+    f"s5 AS ({_masked('s4', 'phone', MOBILE_RE)}), "
+    f"s6 AS ({_masked('s5', 'id_card', ID_CARD_RE)}), "
+    f"s7 AS ({_select_all('s6', {'joined': f'coalesce({_LENIENT}, joined)'})})"
+)
+
+CLEAN_PERSON_REGISTER = f"{_CHAIN} SELECT * FROM s7"
+
+CLEAN_PERSON_REPORT = (
+    f"{_CHAIN}, c AS (SELECT (SELECT count(*) FROM records) AS c0, (SELECT count(*) FROM s1) AS c1, "
+    "(SELECT count(*) FROM s2) AS c2, (SELECT count(*) FROM s4) AS c4, "
+    f"(SELECT count(*) FROM s2 WHERE {_FILL_HIT}) AS h3, "
+    f"(SELECT count(*) FROM s3 WHERE {_AGE} IS NULL OR {_AGE} BETWEEN 18 AND 60) AS h4, "
+    f"(SELECT count(*) FROM s4 WHERE {_full('phone', MOBILE_RE)}) AS h5, "
+    f"(SELECT count(*) FROM s5 WHERE {_full('id_card', ID_CARD_RE)}) AS h6, "
+    f"(SELECT count(*) FROM s6 WHERE {_LENIENT} IS NOT NULL) AS h7) "
+    "SELECT CAST(step AS INTEGER) AS step, rule, field, CAST(rows_in AS BIGINT) AS rows_in, "
+    "CAST(rows_out AS BIGINT) AS rows_out, CAST(counter AS BIGINT) AS counter FROM ("
+    "SELECT 1 AS step, '41' AS rule, CAST(NULL AS VARCHAR) AS field, c0 AS rows_in, c1 AS rows_out, "
+    "c0 - c1 AS counter FROM c "
+    "UNION ALL SELECT 2, '31', NULL, c1, c2, c1 - c2 FROM c "
+    "UNION ALL SELECT 3, '12', 'name', c2, c2, h3 FROM c "
+    "UNION ALL SELECT 4, '42', 'age', c2, c4, h4 FROM c "
+    "UNION ALL SELECT 5, '34', 'phone', c4, c4, h5 FROM c "
+    "UNION ALL SELECT 6, '33', 'id_card', c4, c4, h6 FROM c "
+    "UNION ALL SELECT 7, '2', 'joined', c4, c4, h7 FROM c)"
+)
+
+# Streams and snapshots -------------------------------------------------------------------
+
+INGEST_CATALOG_SNAPSHOT = "SELECT * FROM gps_reports"
+
+STREAM_SQL_REQUEST_LOG = (
+    f"WITH {_FIRST} SELECT msg_key, sql_type, user_name, table_name, sql_string, data_path, sample_num, "
+    "result_path, result_resp, query_id, enqueued_at AS first_at FROM first"
+)
+
+STREAM_HOURLY_VEHICLE_COUNTS = (
+    f"{_VALID} SELECT date_trunc('hour', event_time) AS hour, CAST(count(*) AS BIGINT) AS reports, "
+    "CAST(count(DISTINCT plate) AS BIGINT) AS vehicles FROM valid "
+    "WHERE TRY_CAST(strptime(dt, '%Y%m%d') AS DATE) - CAST(event_time AS DATE) <= 2 GROUP BY 1"
+)
