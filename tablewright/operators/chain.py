@@ -153,13 +153,13 @@ def run_chain(
             rejects[i] = reject_frame.select(
                 *[trimmed[c].alias(c) for c in columns], "reason"
             ).dropDuplicates(columns)
-        values = rule.rewrite(columns, types)
-        cur = cur.select(
-            *[values[c].alias(c) for c in columns],
-            *flags,
-            *[v.alias(k) for k, v in new_flags.items()],
-        )
+        # Flags first, in their own projection, so the rewrite below refers to
+        # the hit as a column instead of repeating its predicate in every column.
+        cur = cur.select(*columns, *flags, *[v.alias(k) for k, v in new_flags.items()])
         flags += list(new_flags)
+        hit_col = F.col(f"_h{i}") if f"_h{i}" in new_flags else None
+        values = rule.rewrite(columns, types, hit_col)
+        cur = cur.select(*[values[c].alias(c) for c in columns], *flags)
         stretches[-1].frame = cur
         stretches[-1].steps.append(i)
 

@@ -155,18 +155,22 @@ class Rule:
             return ~any_field_equals(columns, types, p["word"])
         return None
 
-    def rewrite(self, columns: Sequence[str], types: dict[str, str]) -> dict[str, Column]:
+    def rewrite(
+        self, columns: Sequence[str], types: dict[str, str], hit: Column | None = None
+    ) -> dict[str, Column]:
+        """New column values; ``hit`` is the rule's hit flag when it has been
+        computed as a column already."""
         same = {n: F.col(n) for n in columns}
         f = F.col(self.field) if self.field else None
         p = self.params
+        if hit is None and self.code in ("12", "32", "33", "34"):
+            hit = self.hit(columns, types)
         if self.code == "12":
-            same[self.field] = F.when(self.hit(columns, types), F.lit(p["value"])).otherwise(f)
+            same[self.field] = F.when(hit, F.lit(p["value"])).otherwise(f)
         elif self.code == "32":
-            same = replace_in_row(
-                columns, types, self.hit(columns, types), F.lit(p["word"]), F.lit(p["replacement"])
-            )
+            same = replace_in_row(columns, types, hit, F.lit(p["word"]), F.lit(p["replacement"]))
         elif self.code in ("33", "34"):
-            same = replace_in_row(columns, types, self.hit(columns, types), f, F.lit("*"))
+            same = replace_in_row(columns, types, hit, f, F.lit("*"))
         elif self.code == "2":
             same[self.field] = F.coalesce(_reformatted(f, p), f)
         return same
