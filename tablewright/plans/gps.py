@@ -18,6 +18,7 @@ Shared definitions:
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -388,16 +389,31 @@ def _speed_reason() -> Column:
     )
 
 
-def clean_frames(raw: DataFrame) -> dict[str, DataFrame]:
+def clean_frames(raw: DataFrame, for_write: bool = False) -> dict[str, DataFrame]:
     """The frames of the position cleaning chain, all lazy.
 
     ``trimmed`` (step 1), ``distinct`` (2), ``positioned`` (3), ``kept`` (4),
     ``cleaned`` (5) and ``rejects`` (the side output of step 4).
+
+    With ``for_write`` the de-duplication shuffles by range of
+    ``(dt, vehicleno, recevicetime)``: that one exchange both satisfies the
+    de-duplication (equal rows share those columns) and gives every task a
+    contiguous run of load days, so the dt-partitioned write produces few
+    files per day; the third column splits a hot vehicle's day across tasks.
+    The de-duplicated rows are persisted, to be shared by the cleaned table,
+    the rejects and the report.
     """
     trimmed = raw.withColumn("vehicleno", edge_trim("vehicleno")).filter(
         F.col("vehicleno").isNotNull() & (F.col("vehicleno") != "")
     )
-    distinct = trimmed.dropDuplicates(GPS_COLUMNS)
+    if for_write:
+        distinct = (
+            trimmed.repartitionByRange("dt", "vehicleno", "recevicetime")
+            .dropDuplicates(GPS_COLUMNS)
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
+    else:
+        distinct = trimmed.dropDuplicates(GPS_COLUMNS)
     pos = distinct.filter(positioned(distinct))
     kept = pos.filter(F.coalesce(plausible_speed(), F.lit(False)))
     rejects = pos.filter(~F.coalesce(plausible_speed(), F.lit(False))).withColumn("reason", _speed_reason())
@@ -415,7 +431,7 @@ def clean_frames(raw: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def clean_report(raw: DataFrame) -> DataFrame:
+def clean_report(raw: DataFrame, frames: dict[str, DataFrame] | None = None) -> DataFrame:
     """Rows in, rows out and rows touched by each of the five steps, computed
     from one aggregate over the input and one over the de-duplicated rows."""
     plate = edge_trim("vehicleno")
@@ -425,7 +441,7 @@ def clean_report(raw: DataFrame) -> DataFrame:
             F.count_if(plate.isNotNull() & (plate != "")).alias("plated"),
         ).alias("s")
     ).select("s").scalar()
-    d = clean_frames(raw)["distinct"]
+    d = (frames or clean_frames(raw))["distinct"]
     pos = positioned(d)
     keep = pos & F.coalesce(plausible_speed(), F.lit(False))
     after = d.agg(
@@ -469,9 +485,10 @@ def write_cleaned(frames: dict[str, DataFrame], target: str, rejects_path: str)
 
 def clean_gps_job(raw: DataFrame, out_root: str) -> dict[str, str]:
     paths = {"cleaned": f"{out_root}/cleaned", "rejects": f"{out_root}/rejects", "report": f"{out_root}/report"}
-    frames = clean_frames(raw)
+    frames = clean_frames(raw, for_write=True)
     write_cleaned(frames, paths["cleaned"], paths["rejects"])
-    clean_report(raw).write.mode("overwrite").parquet(paths["report"])
+    clean_report(raw, frames).write.mode("overwrite").parquet(paths["report"])
+    frames["distinct"].unpersist()
     return paths
 
 
