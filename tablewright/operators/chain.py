@@ -48,6 +48,7 @@ class ChainResult:
     _stretches: list[_Stretch]
     _final: DataFrame
     _persisted: list[DataFrame]
+    _scalars: dict = field(default_factory=dict)
 
     def _summary(self, k: int) -> DataFrame:
         s = self._stretches[k]
@@ -60,31 +61,36 @@ class ChainResult:
             s.summary = s.frame.agg(F.struct(*aggs).alias("s"))
         return s.summary
 
+    def _scalar(self, k: int) -> Column:
+        """Stretch ``k``'s counts as one struct-valued scalar subquery; every
+        counter of the stretch reads its fields, so it is computed once."""
+        if k not in self._scalars:
+            self._scalars[k] = self._summary(k).select("s").scalar()
+        return self._scalars[k]
+
     def _count_after_dedup(self, k: int) -> Column:
         """Rows leaving the de-duplication that ends stretch ``k``."""
         if k + 1 < len(self._stretches):
-            return self._summary(k + 1).select("s.rows").scalar()
-        return self._final.agg(F.count(F.lit(1))).scalar()
+            return self._scalar(k + 1)["rows"]
+        if "final" not in self._scalars:
+            self._scalars["final"] = self._final.agg(F.count(F.lit(1))).scalar()
+        return self._scalars["final"]
 
     def _step_numbers(self, step: int) -> tuple[Column, Column, Column]:
         k = next(j for j, s in enumerate(self._stretches) if step in s.steps)
         s = self._stretches[k]
-        summary = self._summary(k)
+        summary = self._scalar(k)
         first = s.steps[0]
-        rows_in = (
-            summary.select("s.rows").scalar()
-            if step == first
-            else summary.select(f"s.a{step - 1}").scalar()
-        )
+        rows_in = summary["rows"] if step == first else summary[f"a{step - 1}"]
         rule = self.rules[step - 1]
         if rule.dedup:
             rows_out = self._count_after_dedup(k)
         else:
-            rows_out = summary.select(f"s.a{step}").scalar()
+            rows_out = summary[f"a{step}"]
         if rule.counts_removed:
             counter = rows_in - rows_out
         else:
-            counter = summary.select(f"s.h{step}").scalar()
+            counter = summary[f"h{step}"]
         return rows_in, rows_out, counter
 
     def counter(self, step: int) -> Column:

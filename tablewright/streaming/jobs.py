@@ -36,6 +36,9 @@ from ..session import exists
 # Reports count only when they arrive at most this many days after their day.
 MAX_LATE_DAYS = 2
 
+PARTIALS_SCHEMA = "hour timestamp_ntz, plate string, n bigint, epoch bigint, day date"
+HOURS_SCHEMA = "hour timestamp_ntz, reports bigint, vehicles bigint, day date"
+
 
 def _null_safe_keys(left: DataFrame, right: DataFrame, cols: list[str]):
     cond = None
@@ -183,10 +186,13 @@ def hourly_vehicle_counts_stream(
         dropped = df.filter(F.col("late_days") > MAX_LATE_DAYS).groupBy("dt").agg(
             F.count(F.lit(1)).alias("dropped")
         ).withColumn("epoch", F.lit(epoch))
-        part = counted.groupBy(F.date_trunc("hour", "event_time").cast("timestamp_ntz").alias("hour"), "plate").agg(
-            F.count(F.lit(1)).alias("n")
-        ).withColumn("epoch", F.lit(epoch))
-        _append_new(part, partials, ["hour", "plate", "epoch"], None)
+        part = (
+            counted.groupBy(F.date_trunc("hour", "event_time").cast("timestamp_ntz").alias("hour"), "plate")
+            .agg(F.count(F.lit(1)).alias("n"))
+            .withColumn("epoch", F.lit(epoch).cast("bigint"))
+            .withColumn("day", F.to_date("hour"))
+        )
+        _append_new(part, partials, ["hour", "plate", "epoch", "day"], "day")
         _append_new(dropped, late, ["dt", "epoch"], None)
         loaded = df.agg(F.max("load_ts")).first()[0]
         df.unpersist()
@@ -197,22 +203,29 @@ def hourly_vehicle_counts_stream(
 
 
 def emit_closed_hours(spark: SparkSession, out_root: str, loaded_day=None) -> None:
-    """Append the final counts of hours not emitted yet whose day plus the
-    lateness limit is before ``loaded_day`` (all of them when it is None)."""
+    """Append the final counts of the days not emitted yet whose date plus the
+    lateness limit is before ``loaded_day`` (all of them when it is None).
+
+    A day closes as a whole, and no row can reach a closed day while files
+    arrive in load-day order, so the emitted days are those up to the last one
+    in the output.  Partials and output are partitioned by day: each call reads
+    only the days it closes."""
     partials, hours = f"{out_root}/partials", f"{out_root}/hours"
     if not exists(spark, partials):
         return
-    p = spark.read.parquet(partials)
+    p = spark.read.schema(PARTIALS_SCHEMA).parquet(partials)
     if loaded_day is not None:
-        p = p.filter(F.date_add(F.to_date("hour"), MAX_LATE_DAYS) < loaded_day)
-    final = p.groupBy("hour").agg(F.sum("n").alias("reports"), F.count_distinct("plate").alias("vehicles"))
+        p = p.filter(F.date_add(F.col("day"), MAX_LATE_DAYS) < loaded_day)
     if exists(spark, hours):
-        final = final.join(spark.read.parquet(hours).select("hour"), "hour", "left_anti")
-    final.write.mode("append").parquet(hours)
+        last = spark.read.schema(HOURS_SCHEMA).parquet(hours).agg(F.max("day")).first()[0]
+        if last is not None:
+            p = p.filter(F.col("day") > F.lit(last))
+    final = p.groupBy("day", "hour").agg(F.sum("n").alias("reports"), F.count_distinct("plate").alias("vehicles"))
+    final.write.mode("append").partitionBy("day").parquet(hours)
 
 
 def read_hours(spark: SparkSession, out_root: str) -> DataFrame:
-    return spark.read.parquet(f"{out_root}/hours").select("hour", "reports", "vehicles")
+    return spark.read.schema(HOURS_SCHEMA).parquet(f"{out_root}/hours").select("hour", "reports", "vehicles")
 
 
 # Request log ---------------------------------------------------------------------------------
@@ -231,7 +244,7 @@ def request_log_stream(
     def batch(df: DataFrame, epoch: int) -> None:
         first = dedup_requests(df).select(*LOG_COLUMNS)
         if exists(spark, log):
-            first = first.join(spark.read.parquet(log).select("msg_key"), "msg_key", "left_anti")
+            first = first.join(spark.read.schema(first.schema).parquet(log).select("msg_key"), "msg_key", "left_anti")
         first.write.mode("append").parquet(log)
 
     _run(_source(spark, landing, schema, files_per_batch), batch, checkpoint, "request_log")
