@@ -28,10 +28,13 @@ DEVICE_TIME_FORMS = (_DASHED, _COMPACT, _SLASHED)
 
 def _timestamp_from(c: Column, pattern: str) -> Column:
     parts = [F.regexp_extract(c, pattern, i).try_cast("int") for i in range(1, 7)]
-    return F.when(
-        c.rlike(pattern),
-        F.try_make_timestamp_ntz(*parts),
-    )
+    return F.when(c.rlike(pattern), F.try_make_timestamp_ntz(*parts))
+
+
+def _fixed_width(c: Column, pattern: str, starts: tuple[int, ...], widths: tuple[int, ...]) -> Column:
+    """A form whose fields sit at fixed positions: one match, then substrings."""
+    parts = [F.substring(c, s, w).try_cast("int") for s, w in zip(starts, widths)]
+    return F.when(c.rlike(pattern), F.try_make_timestamp_ntz(*parts))
 
 
 def device_time(c: str | Column) -> Column:
@@ -41,7 +44,11 @@ def device_time(c: str | Column) -> Column:
     February, hour 24, minute 60), so ``0000-00-00 00:00:00`` is NULL too.
     """
     c = col_of(c)
-    return F.coalesce(*[_timestamp_from(c, p) for p in DEVICE_TIME_FORMS])
+    return F.coalesce(
+        _fixed_width(c, _DASHED, (1, 6, 9, 12, 15, 18), (4, 2, 2, 2, 2, 2)),
+        _fixed_width(c, _COMPACT, (1, 5, 7, 9, 11, 13), (4, 2, 2, 2, 2, 2)),
+        _timestamp_from(c, _SLASHED),
+    )
 
 
 def format_device_time(ts: str | Column) -> Column:

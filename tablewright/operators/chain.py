@@ -174,7 +174,7 @@ def run_chain(
             cur = cur.select(*[trimmed[c].alias(c) for c in columns], *flags)
             stretches[-1].frame = cur
         if rule.dedup:
-            deduped = cur.filter(F.col(f"_a{i}")).select(*columns).dropDuplicates(columns)
+            deduped = cur.filter(F.col(f"_a{i}")).select(*columns).repartition(*columns).dropDuplicates(columns)
             if persist:
                 deduped = deduped.persist(StorageLevel.MEMORY_AND_DISK)
                 persisted.append(deduped)

@@ -76,13 +76,26 @@ def normalized(raw: DataFrame) -> DataFrame:
 
 
 def valid_reports(raw: DataFrame) -> DataFrame:
-    """Valid reports: plate, the 13 other columns, event_time and late_days."""
-    n = normalized(raw)
-    return (
-        n.filter(F.col("plate").isNotNull() & (F.col("plate") != "") & F.col("event_time").isNotNull())
-        .select("plate", *OTHER_COLUMNS, "event_time", "late_days")
+    """Valid reports: plate, the 13 other columns, event_time and late_days.
+
+    Rows are de-duplicated before the device time is parsed: the parse depends
+    only on ``recevicetime``, which is part of the key, so it runs once per
+    distinct row and after the shuffle, spread over all its partitions.  The
+    shuffle hashes the whole key, so a hot vehicle spreads over all tasks; it
+    replaces the de-duplication's own exchange (re-sent rows are a few percent,
+    so a map-side combine would save little)."""
+    plate = edge_trim("vehicleno")
+    distinct = (
+        raw.select(plate.alias("plate"), *OTHER_COLUMNS)
+        .filter(F.col("plate").isNotNull() & (F.col("plate") != ""))
+        .repartition("plate", *OTHER_COLUMNS)
         .dropDuplicates(["plate", *OTHER_COLUMNS])
     )
+    return (
+        distinct.withColumn("event_time", device_time("recevicetime"))
+        .filter(F.col("event_time").isNotNull())
+        .withColumn("late_days", F.datediff(load_day("dt"), F.to_date("event_time")).cast("int"))
+    )
 
 
 def positioned(df: DataFrame) -> Column:

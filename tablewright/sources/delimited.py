@@ -48,7 +48,10 @@ def split_records(
     )
     if with_width:
         cols.append(width.cast("int").alias("n_fields"))
-    return parts.select(*cols)
+    # The fields come out of a one-row generator: filters on them (from later
+    # rules) stop above it instead of being pushed down with the split
+    # expression copied into every reference, so each line is split once.
+    return parts.select(F.inline(F.array(F.struct(*cols))))
 
 
 def read_delimited(
