@@ -183,7 +183,10 @@ def run_chain(
             stretches.append(_Stretch(cur))
 
     last = f"_a{len(rules)}"
-    final = cur.filter(F.col(last)).select(*columns)
+    # The output leaves through a one-row generator, so that filters applied to
+    # it later stop here instead of being pushed down with every rewritten
+    # column's expression copied into them.
+    final = cur.filter(F.col(last)).select(F.inline(F.array(F.struct(*columns))))
     if not stretches[-1].steps:
         stretches.pop()
     return ChainResult(list(rules), columns, final, rejects, stretches, final, persisted)

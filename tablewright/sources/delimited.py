@@ -144,7 +144,9 @@ def write_delimited(
     """
     names = list(names or [c for c in df.columns if c != extra])
     ensure_no_overlap(df, path)
-    if df.filter(breaks_format(delim, names, extra)).limit(1).count() > 0:
+    # An aggregate, not a filter: a filter would be pushed down through the
+    # producing projections with every column's expression copied into it.
+    if df.agg(F.max(breaks_format(delim, names, extra))).first()[0]:
         raise ValueError("a value contains the delimiter or a line break")
     out = df.select(join_fields(df, delim, names, extra, null_token).alias("value"))
     if sort:

@@ -164,3 +164,39 @@ def test_masked_row_keeps_null_fields(spark):
     out = run_chain(df, [R.mask_phone("phone")]).output.collect()[0]
     assert out["phone"] == "*" and out["a"] is None and out["b"] == "x *"
     assert df.select(F.lit(1)).count() == 1
+
+
+@pytest.mark.parametrize(
+    "spec",
+    [
+        {"all_rule": ["5"]},
+        {"all_rule": ["31"]},
+        {"all_rule": ["32"], "sensitive_content": "x"},
+        {"fields_rule": [{"rule": "11", "index": 99}]},
+        {"fields_rule": [{"rule": "42", "index": 1, "start_reasonable": "9", "end_reasonable": "1"}]},
+        {"fields_rule": [{"rule": "42", "index": 1, "start_reasonable": "a", "end_reasonable": "1"}]},
+        {"fields_rule": [{"rule": "2", "index": 1, "old_format": "YYYY-mm-dd", "new_format": "yyyy"}]},
+        {"fields_rule": [{"rule": "12", "index": 1}]},
+        {"fields_rule": [{"rule": "41", "index": 1}]},
+        {},
+    ],
+)
+def test_invalid_specs_fail_before_reading(spec):
+    from tablewright.plans.person import rules_from_spec
+
+    with pytest.raises(ValueError):
+        rules_from_spec(spec, COLS)
+
+
+def test_repeated_field_rules_apply_in_order(people):
+    from tablewright.plans.person import rules_from_spec
+
+    spec = {"fields_rule": [
+        {"rule": "12", "index": 1, "fill_content": "x"},
+        {"rule": "11", "index": 1},
+        {"rule": "12", "index": 1, "fill_content": "y"},
+    ]}
+    res = run_chain(people, rules_from_spec(spec, COLS), COLS)
+    report = [(r["rule"], r["counter"]) for r in res.report().orderBy("step").collect()]
+    assert report == [("12", 3), ("11", 0), ("12", 0)]
+    assert {r["name"] for r in res.output.collect()} == {"ann", "x", "spam", "bob"}
