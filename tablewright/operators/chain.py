@@ -30,6 +30,7 @@ class _Stretch:
     frame: DataFrame  # rows of the stretch with all flags, before any filter
     steps: list[int] = field(default_factory=list)
     summary: DataFrame | None = None  # one row, one struct column "s"
+    grouped: bool = False  # frame holds distinct (record, flags) rows with a count _n
 
 
 @dataclass
@@ -53,11 +54,17 @@ class ChainResult:
     def _summary(self, k: int) -> DataFrame:
         s = self._stretches[k]
         if s.summary is None:
-            aggs = [F.count(F.lit(1)).alias("rows")]
+            # Over grouped rows each row stands for ``_n`` input rows.
+            weight = F.col("_n") if s.grouped else F.lit(1)
+
+            def n_if(cond: Column) -> Column:
+                return F.coalesce(F.sum(F.when(cond, weight)), F.lit(0)).cast("bigint")
+
+            aggs = [n_if(F.lit(True)).alias("rows")]
             for i in s.steps:
-                aggs.append(F.count_if(F.col(f"_a{i}")).alias(f"a{i}"))
+                aggs.append(n_if(F.col(f"_a{i}")).alias(f"a{i}"))
                 if not self.rules[i - 1].counts_removed:
-                    aggs.append(F.count_if(F.col(f"_a{i - 1}") & F.col(f"_h{i}")).alias(f"h{i}"))
+                    aggs.append(n_if(F.col(f"_a{i - 1}") & F.col(f"_h{i}")).alias(f"h{i}"))
             s.summary = s.frame.agg(F.struct(*aggs).alias("s"))
         return s.summary
 
@@ -153,7 +160,7 @@ def run_chain(
         new_flags = {f"_a{i}": alive_before & keep if keep is not None else alive_before}
         if hit is not None and not rule.counts_removed:
             new_flags[f"_h{i}"] = hit
-        if rule.code == "42":
+        if rule.code == "42" and not persist:
             reject_frame = cur.filter(alive_before & ~keep).withColumn("reason", rule.reject_reason())
             trimmed = edge_trim_record(columns, types)
             rejects[i] = reject_frame.select(
@@ -173,15 +180,44 @@ def run_chain(
             trimmed = edge_trim_record(columns, types)
             cur = cur.select(*[trimmed[c].alias(c) for c in columns], *flags)
             stretches[-1].frame = cur
-        if rule.dedup:
+        if rule.dedup and persist:
+            # One shuffle serves the de-duplication and the stretch's counters:
+            # rows are grouped by record and flags with their count, and kept.
+            # The counters then read the kept groups, not the input again, and
+            # the distinct records need no further exchange (the groups are
+            # already partitioned by the record).
+            grouped = (
+                cur.repartition(*columns)
+                .groupBy(*columns, *flags)
+                .agg(F.count(F.lit(1)).alias("_n"))
+                .persist(StorageLevel.MEMORY_AND_DISK)
+            )
+            persisted.append(grouped)
+            stretches[-1].frame, stretches[-1].grouped = grouped, True
+            if rule.code == "42":
+                rejects[i] = (
+                    grouped.filter(alive_before & ~F.col(f"_a{i}"))
+                    .select(*columns)
+                    .dropDuplicates(columns)
+                    .withColumn("reason", rule.reject_reason())
+                )
+            deduped = grouped.filter(F.col(f"_a{i}")).select(*columns).dropDuplicates(columns)
+            cur = deduped.withColumn(f"_a{i}", F.lit(True))
+            flags = [f"_a{i}"]
+            stretches.append(_Stretch(cur))
+        elif rule.dedup:
             deduped = cur.filter(F.col(f"_a{i}")).select(*columns).repartition(*columns).dropDuplicates(columns)
-            if persist:
-                deduped = deduped.persist(StorageLevel.MEMORY_AND_DISK)
-                persisted.append(deduped)
             cur = deduped.withColumn(f"_a{i}", F.lit(True))
             flags = [f"_a{i}"]
             stretches.append(_Stretch(cur))
 
+    if persist and len(stretches) == 1:
+        # No de-duplication at all: keep the flagged rows, so that the output
+        # and the counters share one read of the input.
+        kept = cur.persist(StorageLevel.MEMORY_AND_DISK)
+        persisted.append(kept)
+        cur = kept
+        stretches[-1].frame = kept
     last = f"_a{len(rules)}"
     # The output leaves through a one-row generator, so that filters applied to
     # it later stop here instead of being pushed down with every rewritten

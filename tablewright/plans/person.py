@@ -285,7 +285,10 @@ def filter_range_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def range_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return range_rejects(_records(spark, tables_dir), "age", 18, 60)
+    """The range rule's rejects, written as their own table and read back."""
+    target = run_folder(spark, "range_rejects")
+    range_rejects(_records(spark, tables_dir), "age", 18, 60).write.parquet(target)
+    return spark.read.parquet(target)
 
 
 def drop_sensitive_job(spark: SparkSession, tables_dir: str) -> DataFrame:

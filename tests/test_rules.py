@@ -101,7 +101,8 @@ def test_reformat_date_is_lenient(people):
     assert by_id["4"] == "09/08/2016" and by_id["6"] == "2016/08/09"
 
 
-def test_chain_report_matches_steps(people):
+@pytest.mark.parametrize("persist", [False, True])
+def test_chain_report_matches_steps(people, persist):
     chain = [
         R.dedup_rows(),
         R.drop_sensitive("spam"),
@@ -109,17 +110,20 @@ def test_chain_report_matches_steps(people):
         R.filter_range("age", 18, 60),
         R.mask_phone("phone"),
     ]
-    res = run_chain(people, chain, COLS)
+    res = run_chain(people, chain, COLS, persist=persist)
     report = [(r["rows_in"], r["rows_out"], r["counter"]) for r in res.report().orderBy("step").collect()]
     assert report == [(7, 6, 1), (6, 4, 2), (4, 4, 2), (4, 2, 2), (2, 2, 1)]
+    rejects = {r["id"]: r["reason"] for r in res.rejects[4].collect()}
+    assert rejects == {"4": "above", "6": "below"}
     out = {r["id"]: r for r in res.output.collect()}
     assert set(out) == {"1", "3"}
     assert out["1"]["phone"] == "*" and out["3"]["name"] == "unknown"
 
 
-def test_chain_equals_steps_one_by_one(people):
+@pytest.mark.parametrize("persist", [False, True])
+def test_chain_equals_steps_one_by_one(people, persist):
     chain = [R.fill_missing("name", "x"), R.dedup_rows(), R.mask_phone("phone"), R.filter_range("age", 0, 100)]
-    whole = run_chain(people, chain, COLS).output
+    whole = run_chain(people, chain, COLS, persist=persist).output
     step = people
     for rule in chain:
         step = run_chain(step, [rule], COLS).output
@@ -142,9 +146,10 @@ def test_range_split_is_exact(people):
     assert kept.isdisjoint(rejected) and kept | rejected == everything
 
 
-def test_empty_input_reports_zeros(spark):
+@pytest.mark.parametrize("persist", [False, True])
+def test_empty_input_reports_zeros(spark, persist):
     empty = spark.createDataFrame([], ", ".join(f"{c} string" for c in COLS))
-    res = run_chain(empty, [R.dedup_rows(), R.mask_phone("phone")], COLS)
+    res = run_chain(empty, [R.dedup_rows(), R.mask_phone("phone")], COLS, persist=persist)
     assert [(r["rows_in"], r["rows_out"], r["counter"]) for r in res.report().collect()] == [(0, 0, 0), (0, 0, 0)]
 
 
@@ -200,3 +205,11 @@ def test_repeated_field_rules_apply_in_order(people):
     report = [(r["rule"], r["counter"]) for r in res.report().orderBy("step").collect()]
     assert report == [("12", 3), ("11", 0), ("12", 0)]
     assert {r["name"] for r in res.output.collect()} == {"ann", "x", "spam", "bob"}
+
+
+def test_chain_without_dedup_in_job_mode(people):
+    chain = [R.fill_missing("name", "x"), R.drop_missing("age"), R.mask_phone("phone")]
+    a = run_chain(people, chain, COLS)
+    b = run_chain(people, chain, COLS, persist=True)
+    assert sorted(a.output.collect()) == sorted(b.output.collect())
+    assert a.report().orderBy("step").collect() == b.report().orderBy("step").collect()
