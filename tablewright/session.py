@@ -72,3 +72,24 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def is_dir(path: str) -> bool:
     return os.path.isdir(local_path(path))
+
+
+def cluster_conf(input_bytes: int, executor_cores: int = 1000 * 4, target_partition_bytes: int = 256 * 1024 ** 2) -> dict:
+    """Settings that size a job's partitions for its input.
+
+    Shuffles start with enough partitions for ``target_partition_bytes`` each
+    (never fewer than twice the cores) and AQE coalesces the small ones and
+    splits skewed ones at run time; scans split files at 256 MiB.  For about
+    100 TB of input this gives some 400,000 initial shuffle partitions.
+    """
+    partitions = max(2 * executor_cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(256 * 1024 ** 2),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 ** 2),
+        "spark.sql.session.timeZone": "UTC",
+    }
