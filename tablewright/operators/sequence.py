@@ -58,7 +58,8 @@ def with_previous(
     local = b.withColumn("_rn", F.row_number().over(w))
     for v in values:
         local = local.withColumn(f"_lag_{v}", F.lag(v).over(w))
-    last = b.groupBy(key, "_bucket").agg(F.max(F.struct(*order)).alias("_last"))
+    # From the windowed rows, already partitioned by (key, bucket): no new shuffle.
+    last = local.groupBy(key, "_bucket").agg(F.max(F.struct(*order)).alias("_last"))
     per_key = Window.partitionBy(key).orderBy("_bucket")
     carry = last.select(key, "_bucket", F.lag("_last").over(per_key).alias("_carry"))
     joined = local.join(carry, [key, "_bucket"])

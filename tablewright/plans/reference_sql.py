@@ -693,3 +693,42 @@ STREAM_HOURLY_VEHICLE_COUNTS = (
     "CAST(count(DISTINCT plate) AS BIGINT) AS vehicles FROM valid "
     "WHERE TRY_CAST(strptime(dt, '%Y%m%d') AS DATE) - CAST(event_time AS DATE) <= 2 GROUP BY 1"
 )
+
+# The registration table ------------------------------------------------------------------
+
+OWNER_COLUMNS = [
+    "owner_id", "vehicleno", "owner_name", "owner_phone", "owner_id_card", "registered", "vehiclecolor", "note",
+]
+OWNER_TEXT = {"vehicleno", "owner_name", "owner_phone", "owner_id_card", "registered", "note"}
+
+
+def _owner_select(src: str, values: dict[str, str]) -> str:
+    return "SELECT " + ", ".join(f"{values.get(c, c)} AS {c}" for c in OWNER_COLUMNS) + f" FROM {src}"
+
+
+def _owner_trimmed(src: str) -> str:
+    values = {}
+    for i, c in enumerate(OWNER_COLUMNS):
+        if c not in OWNER_TEXT:
+            continue
+        later = " AND ".join(f"{m} IS NULL" for m in OWNER_COLUMNS[i + 1 :]) or "true"
+        v = _ltrim(c) if i == 0 else c
+        values[c] = f"CASE WHEN {later} THEN {_rtrim(v)} ELSE {v} END"
+    return _owner_select(src, values)
+
+
+def _owner_mask(src: str, key: str, pattern: str) -> str:
+    hit = _full(key, pattern)
+    return _owner_select(
+        src, {c: f"CASE WHEN {hit} THEN replace({c}, {key}, '*') ELSE {c} END" for c in OWNER_TEXT}
+    )
+
+
+_OWNER_DATE = _LENIENT.replace("joined", "registered")
+
+CLEAN_VEHICLE_OWNERS = (
+    f"WITH o1 AS (SELECT DISTINCT * FROM ({_owner_trimmed('vehicle_owners')})), "
+    f"o2 AS ({_owner_mask('o1', 'owner_phone', MOBILE_RE)}), "
+    f"o3 AS ({_owner_mask('o2', 'owner_id_card', ID_CARD_RE)}) "
+    f"{_owner_select('o3', {'registered': f'coalesce({_OWNER_DATE}, registered)'})}"
+)

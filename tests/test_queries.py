@@ -2,11 +2,11 @@
 
 import pytest
 
-from tablewright.plans import clean_jobs, gps, ingest, person, reference_sql, sql_service
+from tablewright.plans import clean_jobs, gps, ingest, owners, person, reference_sql, sql_service
 
 from .helpers import assert_same_rows, data_dir, duck_rows
 
-MODULES = [person, gps, clean_jobs, sql_service, ingest]
+MODULES = [person, gps, clean_jobs, sql_service, ingest, owners]
 
 
 def _pairs():

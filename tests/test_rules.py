@@ -213,3 +213,21 @@ def test_chain_without_dedup_in_job_mode(people):
     b = run_chain(people, chain, COLS, persist=True)
     assert sorted(a.output.collect()) == sorted(b.output.collect())
     assert a.report().orderBy("step").collect() == b.report().orderBy("step").collect()
+
+
+def test_typed_table_keeps_numeric_columns(spark):
+    from decimal import Decimal
+
+    rows = [
+        (1, "13812345678", "call 13812345678", Decimal("2.00"), "2016-1-5 "),
+        (1, "13812345678", "call 13812345678", Decimal("2.00"), "2016-1-5"),
+        (2, "123", None, None, "bad"),
+    ]
+    df = spark.createDataFrame(rows, "k bigint, phone string, note string, c decimal(12,2), d string")
+    chain = [R.dedup_rows(), R.mask_phone("phone"), R.reformat_date("d", "yyyy-MM-dd", "yyyy/MM/dd")]
+    res = run_chain(df, chain, persist=True)
+    out = sorted(res.output.collect())
+    assert res.output.schema["k"].dataType.simpleString() == "bigint"
+    assert res.output.schema["c"].dataType.simpleString() == "decimal(12,2)"
+    assert [tuple(r) for r in out] == [(1, "*", "call *", Decimal("2.00"), "2016/01/05"), (2, "123", None, None, "bad")]
+    assert [r["counter"] for r in res.report().orderBy("step").collect()] == [1, 1, 1]
