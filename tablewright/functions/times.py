@@ -23,8 +23,6 @@ _COMPACT = r"\A([0-9]{4})([0-9]{2})([0-9]{2})([0-9]{2})([0-9]{2})([0-9]{2})\z"
 #   yyyy/M/d H:mm:ss, with one- or two-digit month, day and hour
 _SLASHED = r"\A([0-9]{4})/([0-9]{1,2})/([0-9]{1,2}) ([0-9]{1,2}):([0-9]{2}):([0-9]{2})\z"
 
-DEVICE_TIME_FORMS = (_DASHED, _COMPACT, _SLASHED)
-
 
 def _timestamp_from(c: Column, pattern: str) -> Column:
     parts = [F.regexp_extract(c, pattern, i).try_cast("int") for i in range(1, 7)]

@@ -3,7 +3,6 @@ where jobs keep their outputs and checkpoints."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -70,10 +69,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def is_dir(path: str) -> bool:
-    return os.path.isdir(local_path(path))
-
-
 def cluster_conf(input_bytes: int, executor_cores: int = 1000 * 4, target_partition_bytes: int = 256 * 1024 ** 2) -> dict:
     """Settings that size a job's partitions for its input.
 

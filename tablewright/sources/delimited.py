@@ -14,7 +14,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import edge_trim, split_literal
+from ..functions.text import split_literal
 
 NULL_TOKEN = "\\N"
 
@@ -153,9 +153,4 @@ def write_delimited(
         out = out.orderBy("value")
     if single_file:
         out = out.coalesce(1)
-    out.write.mode(mode).text(path)
-
-
-def trim_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Lines with U+0000..U+0020 removed from both ends."""
-    return lines.select(edge_trim(F.col(line_col)).alias(line_col))
+    out.write.mode(mode).text(path)
\ No newline at end of file
