@@ -28,7 +28,7 @@ from ..functions.text import ascii_upper, edge_trim
 from ..functions.times import device_time, format_device_time, load_day
 from ..operators.sequence import running_count, time_bucket, with_previous
 from ..operators.topk import top_with_ties
-from ..session import run_folder
+from ..session import reliable_checkpoint, run_folder
 from ..sources.tables import table
 
 GPS_COLUMNS = [
@@ -319,8 +319,16 @@ def speeding_reports(raw: DataFrame, owners: DataFrame) -> DataFrame:
 # Ordered per-vehicle work ----------------------------------------------------------------
 
 
+def _ordered_input(raw: DataFrame, *cols: str) -> DataFrame:
+    """The valid reports' columns an ordered job needs, written once to the
+    shared checkpoint folder.  The bucketed helpers read their input in several
+    branches (rows, per-bucket summaries, offsets); reading a narrow
+    checkpoint there is cheaper than repeating the de-duplication in each."""
+    return reliable_checkpoint(valid_reports(raw).select("plate", *cols))
+
+
 def signal_gaps(raw: DataFrame) -> DataFrame:
-    times = valid_reports(raw).select("plate", "event_time").distinct()
+    times = _ordered_input(raw, "event_time").distinct()
     p = with_previous(times, "plate", ["event_time"], ["event_time"], time_bucket("event_time"))
     gap = seconds_between("prev_event_time", "event_time")
     return p.filter(gap > SIGNAL_GAP_SECONDS).select(
@@ -332,7 +340,7 @@ def signal_gaps(raw: DataFrame) -> DataFrame:
 
 
 def vehicle_trips(raw: DataFrame) -> DataFrame:
-    v = valid_reports(raw)
+    v = _ordered_input(raw, "event_time", "mile", "speed")
     p = with_previous(v, "plate", ["event_time"], ["event_time"], time_bucket("event_time"))
     p = p.withColumn(
         "_start",
@@ -350,7 +358,7 @@ def vehicle_trips(raw: DataFrame) -> DataFrame:
 
 
 def stop_events(raw: DataFrame) -> DataFrame:
-    v = valid_reports(raw).filter(F.col("speed").isNotNull())
+    v = _ordered_input(raw, "event_time", "speed").filter(F.col("speed").isNotNull())
     order = ["event_time", "speed"]
     p = with_previous(v, "plate", order, ["speed"], time_bucket("event_time"))
     zero = F.col("speed") == 0
@@ -368,7 +376,7 @@ def stop_events(raw: DataFrame) -> DataFrame:
 
 
 def mileage_regressions(raw: DataFrame) -> DataFrame:
-    v = valid_reports(raw).filter(F.col("mile").isNotNull())
+    v = _ordered_input(raw, "event_time", "mile").filter(F.col("mile").isNotNull())
     p = with_previous(v, "plate", ["event_time", "mile"], ["mile"], time_bucket("event_time"))
     return p.filter(F.col("mile") < F.col("prev_mile")).select(
         "plate",
