@@ -471,14 +471,16 @@ EXPAND_CLEAN_SPECS = (
     "t AS (SELECT auto_id, generate_subscripts(all_rule, 1) AS i, unnest(all_rule) AS rule, sensitive_content, "
     "replace_content FROM j WHERE all_rule IS NOT NULL), "
     "f AS (SELECT auto_id, generate_subscripts(fields_rule, 1) AS i, unnest(fields_rule) AS fr, "
-    "len(coalesce(all_rule, [])) AS n FROM j WHERE fields_rule IS NOT NULL) "
+    "len(coalesce(all_rule, [])) AS n, sensitive_content, replace_content FROM j WHERE fields_rule IS NOT NULL) "
     "SELECT auto_id, CAST(i AS INTEGER) AS step, 'table' AS kind, rule, CAST(NULL AS INTEGER) AS field_index, "
     "CAST(NULL AS VARCHAR) AS fill_content, CAST(NULL AS VARCHAR) AS low, CAST(NULL AS VARCHAR) AS high, "
     "CAST(NULL AS VARCHAR) AS old_format, CAST(NULL AS VARCHAR) AS new_format, "
     "CASE WHEN rule IN ('31', '32') THEN sensitive_content END AS word, "
     "CASE WHEN rule = '32' THEN replace_content END AS replacement FROM t "
     "UNION ALL SELECT auto_id, CAST(n + i AS INTEGER), 'field', fr.rule, fr.index, fr.fill_content, "
-    "fr.start_reasonable, fr.end_reasonable, fr.old_format, fr.new_format, NULL, NULL FROM f"
+    "fr.start_reasonable, fr.end_reasonable, fr.old_format, fr.new_format, "
+    "CASE WHEN fr.rule IN ('31', '32') THEN sensitive_content END, "
+    "CASE WHEN fr.rule = '32' THEN replace_content END FROM f"
 )
 
 # The SQL service -------------------------------------------------------------------------
