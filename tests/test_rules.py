@@ -231,3 +231,10 @@ def test_typed_table_keeps_numeric_columns(spark):
     assert res.output.schema["c"].dataType.simpleString() == "decimal(12,2)"
     assert [tuple(r) for r in out] == [(1, "*", "call *", Decimal("2.00"), "2016/01/05"), (2, "123", None, None, "bad")]
     assert [r["counter"] for r in res.report().orderBy("step").collect()] == [1, 1, 1]
+
+
+def test_reformat_with_day_first_pattern(spark):
+    df = spark.createDataFrame([("09/08/2016",), ("2016-08-09",), ("31/02/2016",), ("",), (None,)], "d string")
+    res = run_chain(df, [R.reformat_date("d", "dd/MM/yyyy", "yyyy-MM-dd")])
+    assert [r["d"] for r in res.output.collect()] == ["2016-08-09", "2016-08-09", "31/02/2016", "", None]
+    assert res.report().first()["counter"] == 1
