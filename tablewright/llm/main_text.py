@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import reliable_checkpoint
+from ..session import run_folder
 from ..sources.tables import table
 from .words import row_slices
 
@@ -165,7 +165,8 @@ def page_features(html: str | None) -> set[tuple[int, bool, int]]:
 
 def template_elements(pages: DataFrame) -> DataFrame:
     """``host`` and ``template``, its elements without importance, from rows
-    of ``host`` and ``html``.  Equal pages count once."""
+    of ``host`` and ``html``.  Averages run over different texts, so copies of
+    a page weigh no more than the page."""
 
     def run(batches):
         seen: Counter = Counter()
@@ -183,9 +184,8 @@ def template_elements(pages: DataFrame) -> DataFrame:
         return pa.RecordBatch.from_arrays([*(pa.array(c, k) for c, k in zip(columns, kinds, strict=True)), pa.array(list(seen.values()), pa.int64())], names)
 
     names = ["host", "element", "is_style", "value", "n"]
-    distinct = pages.filter("host IS NOT NULL").groupBy("host", F.xxhash64("html").alias("h")).agg(F.first("html").alias("html"))
     values = (
-        distinct.select("host", "html")
+        pages.filter("host IS NOT NULL")
         .mapInArrow(run, "host string, element bigint, is_style boolean, value bigint, n bigint")
         .groupBy(*names[:4])
         .agg(F.sum("n").alias("n"))
@@ -227,7 +227,11 @@ def extract_main_text(pages: DataFrame, carry: list[str], *, url: str = "url", h
     """
     host = F.lower(F.nullif(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
     rows = pages.select(F.struct(*carry).alias("page"), host.alias("host"), F.col(html).alias("html"))
-    templates = reliable_checkpoint(template_elements(rows.select("host", "html")))
+    # Read back from files, the templates have a known size: Spark broadcasts
+    # them below its threshold, and the pages need not be shuffled.
+    folder = run_folder(pages.sparkSession, "site-templates")
+    template_elements(rows.select("host", "html")).write.parquet(folder)
+    templates = pages.sparkSession.read.parquet(folder)
     joined = rows.join(templates, "host", "left").select("page", "html", "template")
 
     def run(batches):
