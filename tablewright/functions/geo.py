@@ -40,8 +40,8 @@ def position_status(lon: str | Column, lat: str | Column) -> Column:
     )
 
 
-def grid_cell(c: str | Column, cells_per_degree: int = 100) -> Column:
-    """floor(degrees * cells_per_degree) computed on the exact decimal text."""
-    return F.floor(
-        degrees_text(c).cast("decimal(38,12)") * F.lit(cells_per_degree)
-    ).cast("int")
+def grid_cell(c: str | Column) -> Column:
+    """The 0.01-degree cell of a position: its degrees times 100, cut at the
+    second decimal of the text, which is exact for any number of digits.
+    Usable positions are positive, so cutting rounds down."""
+    return F.floor(F.regexp_extract(degrees_text(c), r"\A[+]?[0-9]*(?:[.][0-9]{0,2})?", 0).try_cast("decimal(38,2)") * 100).cast("int")

@@ -4,12 +4,14 @@ Two parsers live here:
 
 * ``device_time``: the device clock text of a position report, which comes in
   several forms; the result is a wall-clock ``timestamp_ntz`` or NULL.
-* ``lenient_ymd``: a ``yyyy-M-d`` prefix read the way a lenient calendar reads
+* ``lenient_date``: a date in a given pattern read the way a lenient calendar reads
   it, where a month or day past its end rolls forward.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,11 +19,11 @@ from .text import col_of
 
 # Device time forms, tried in this order.
 #   yyyy-MM-dd HH:mm:ss, optionally followed by a dot and ignored digits
-_DASHED = r"\A([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})(\.[0-9]+)?\z"
+_DASHED = r"\A([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-5][0-9])(\.[0-9]+)?\z"
 #   yyyyMMddHHmmss
-_COMPACT = r"\A([0-9]{4})([0-9]{2})([0-9]{2})([0-9]{2})([0-9]{2})([0-9]{2})\z"
+_COMPACT = r"\A([0-9]{4})([0-9]{2})([0-9]{2})([0-9]{2})([0-9]{2})([0-5][0-9])\z"
 #   yyyy/M/d H:mm:ss, with one- or two-digit month, day and hour
-_SLASHED = r"\A([0-9]{4})/([0-9]{1,2})/([0-9]{1,2}) ([0-9]{1,2}):([0-9]{2}):([0-9]{2})\z"
+_SLASHED = r"\A([0-9]{4})/([0-9]{1,2})/([0-9]{1,2}) ([0-9]{1,2}):([0-9]{2}):([0-5][0-9])\z"
 
 
 def _timestamp_from(c: Column, pattern: str) -> Column:
@@ -58,24 +60,25 @@ def load_day(dt: str | Column) -> Column:
     return F.try_to_date(col_of(dt), "yyyyMMdd")
 
 
-# Lenient yyyy-M-d prefix: year digits, '-', month digits, '-', day digits.
-# Digit runs are bounded so that junk cannot overflow the arithmetic.
-_LENIENT_YMD = r"\A([0-9]{4})-([0-9]{1,4})-([0-9]{1,4})"
-
+def lenient_date(c: str | Column, pattern: str = "yyyy-M-d") -> Column:
+    """The date that a text starts with, in a pattern of year (``y``), month
+    (``M``) and day (``d``), each once.
 
-def lenient_ymd(c: str | Column) -> Column:
-    """The date of a ``yyyy-M-d`` prefix with lenient month and day.
-
-    Month and day overflow roll forward (``2016-02-30`` is 1 March,
-    month 13 is January of the next year, day 0 is the day before the 1st).
-    Anything after the day is ignored.  NULL when the prefix is absent.
+    A field takes all digits that follow, or as many as it has letters if the
+    next field comes at once, as in ``yyyyMMdd``.  Month and day overflow roll
+    forward (``2016-02-30`` is 1 March, month 13 is January of the next year,
+    day 0 is the day before the 1st).  Anything after the date is ignored.
+    NULL when the text does not start so, or the date is after year 9999.
     """
     c = col_of(c)
-    y = F.regexp_extract(c, _LENIENT_YMD, 1).try_cast("int")
-    m = F.regexp_extract(c, _LENIENT_YMD, 2).try_cast("int")
-    d = F.regexp_extract(c, _LENIENT_YMD, 3).try_cast("int")
-    first = F.make_date(y, F.lit(1), F.lit(1))
-    return F.when(
-        c.rlike(_LENIENT_YMD) & (y >= 1),
-        F.date_add(F.add_months(first, m - 1), d - 1),
-    )
+    parts = re.findall(r"(y+|M+|d+)|([^yMd]+)", pattern)
+    expected, order = r"\A", []
+    for k, (field, literal) in enumerate(parts):
+        order += [field[0]] if field else []
+        joined = bool(field) and k + 1 < len(parts) and bool(parts[k + 1][0])
+        expected += re.escape(literal) if literal else f"([0-9]{{{len(field)}}})" if joined else "([0-9]+)"
+    y, m, d = (F.regexp_extract(c, expected, order.index(f) + 1).try_cast("int") for f in "yMd")
+    # No date up to year 9999 needs more months or days than these.
+    known = c.rlike(expected) & y.between(0, 9999) & m.between(0, 120_000) & d.between(0, 3_700_000)
+    date = F.date_add(F.add_months(F.make_date(y, F.lit(1), F.lit(1)), m - 1), d - 1)
+    return F.when(known, F.when(date < F.lit("9999-12-31").cast("date"), date))

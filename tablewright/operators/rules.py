@@ -19,6 +19,7 @@ Codes follow the job spec: 41 de-duplicate, 11 drop missing, 12 fill missing,
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field as dc_field
 from typing import Sequence
 
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 
 from ..functions.patterns import ID_CARD_PATTERN, MOBILE_PATTERN, matches, parse_int32
 from ..functions.text import ltrim_edge, rtrim_edge
-from ..functions.times import lenient_ymd
+from ..functions.times import lenient_date
 
 TABLE_CODES = ("41", "31", "32")
 FIELD_CODES = ("11", "12", "42", "33", "34", "2")
@@ -193,10 +194,12 @@ def _reformatted(c: Column, params: dict) -> Column:
     spark_new = _to_spark_pattern(new)
     if old.startswith("yyyy"):
         gate = c.rlike(r"\A[0-9]{4}")
+    elif old[:4].isalpha():  # fields without separators start with digits too
+        gate = F.lit(True)
     else:
         gate = ~c.rlike(r"\A[0-9]{4}")
-    if old in ("yyyy-MM-dd", "yyyy-M-d"):
-        parsed = lenient_ymd(c)
+    if sorted(x[0] for x in re.findall(r"y+|M+|d+|[Hms]+", old)) == ["M", "d", "y"]:
+        parsed = lenient_date(c, old)
     else:
         parsed = F.try_to_timestamp(c, F.lit(_to_spark_pattern(old)))
     return F.when(gate & parsed.isNotNull(), F.date_format(parsed, spark_new))

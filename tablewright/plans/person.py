@@ -21,6 +21,7 @@ from ..operators.positions import with_positions
 from ..session import run_folder
 from ..sources.delimited import (
     PERSON_FIELDS,
+    ensure_no_overlap,
     field_counts,
     split_records,
     write_delimited,
@@ -151,6 +152,8 @@ def clean_records(
 ) -> ChainResult:
     """Run a chain over ``records``, write the cleaned table as delimited text
     (replacing ``target``), then the range rejects and the report."""
+    for path in filter(None, (target, rejects_path, report_path)):
+        ensure_no_overlap(records, path)
     res = run_chain(records, rules, RECORD_COLUMNS, persist=True)
     write_delimited(res.output, target, delim, PERSON_FIELDS, "extra", sort=sort, single_file=single_file)
     if rejects_path is not None:
@@ -194,7 +197,7 @@ def birth_consistency(records: DataFrame) -> DataFrame:
     return d.filter(matches("id_card", ID_CARD_PATTERN) & age.isNotNull()).select(
         "id", "id_card", "age", birth.alias("birth_year"), expected.cast("int").alias("expected_age"),
         age.alias("_age"),
-    ).filter(F.abs(F.col("_age") - F.col("expected_age")) > 1).drop("_age")
+    ).filter(F.abs(F.col("_age").cast("long") - F.col("expected_age")) > 1).drop("_age")
 
 
 def phone_prefix_counts(records: DataFrame) -> DataFrame:

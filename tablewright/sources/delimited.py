@@ -116,11 +116,25 @@ def _normalise(path: str) -> str:
     return os.path.normpath(p.rstrip("/")) if "://" not in p else p.rstrip("/")
 
 
+def _source_folder(file: str) -> str:
+    """The table that an input file belongs to: for a part file the folder
+    above its partition folders, else the file itself."""
+    folder, _, name = file.rpartition("/")
+    if not name.startswith("part-"):
+        return file
+    while "=" in folder.rpartition("/")[2]:
+        folder = folder.rpartition("/")[0]
+    return folder
+
+
 def ensure_no_overlap(df: DataFrame, target: str) -> None:
-    """Refuse a target that is one of the input files or a folder around them."""
+    """Refuse a target that is the input, lies inside it or holds it.
+
+    Call this before ``df`` is persisted or checkpointed: Spark names no files
+    behind a stored copy."""
     t = _normalise(target)
-    for f in df.inputFiles():
-        src = _normalise(f)
+    for f in {_source_folder(_normalise(f)) for f in df.inputFiles()}:
+        src = f
         if src == t or src.startswith(t + "/") or t.startswith(src + "/"):
             raise ValueError(f"target {target!r} overlaps the input {f!r}")
 
