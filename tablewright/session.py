@@ -5,10 +5,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_KEY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "tablewright") -> SparkSession:
@@ -50,11 +53,51 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Queries planned inside drop their shuffle files as soon as they end,
+    instead of when the JVM next collects garbage."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_KEY)
+    spark.conf.set(SHUFFLE_CLEANUP_KEY, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_KEY, before)
+
+
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Checkpoint to the shared folder (never a local one): cuts lineage and
-    survives the loss of executors."""
+    survives the loss of executors.  Nothing reads the shuffles behind it
+    again, so their files go at once."""
     shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    with _releasing_shuffles(df.sparkSession):
+        return df.select("*").checkpoint(eager=True)
+
+
+class ScratchTables:
+    """Tables that a job needs only while it runs."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder = spark, folder
+
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        """Writes ``df`` as the new table ``name`` and reads it back."""
+        with _releasing_shuffles(self._spark):
+            df.select("*").write.parquet(f"{self._folder}/{name}")
+        return self._spark.read.schema(df.schema).parquet(f"{self._folder}/{name}")
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, name: str) -> Iterator[ScratchTables]:
+    """Tables in a new folder of the shared root, which is removed at the end
+    of the block.  They cut lineage like a checkpoint, but are compressed and
+    read by column.  What outlives the block must not read them."""
+    folder = run_folder(spark, name)
+    try:
+        yield ScratchTables(spark, folder)
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def local_path(path: str) -> str:
