@@ -26,11 +26,11 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
-from ..session import reliable_checkpoint
+from ..session import ScratchTables, reliable_checkpoint, scratch_tables
 from ..sources.tables import table
 from .words import folded_words, mix, row_slices, window_hashes, word_hashes
 
@@ -164,6 +164,28 @@ def _small_bucket_pairs(members: DataFrame) -> DataFrame:
     return small.join(other, "band").filter("copy > centre AND label != of").select("copy", "centre").distinct()
 
 
+def _linked_copies(rows: DataFrame, signed: DataFrame, similarity: float, scratch: ScratchTables) -> DataFrame:
+    """``copy`` and ``label`` of every text that is linked to another one."""
+    copies = signed.groupBy("copy").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
+    bands = copies.select("copy", F.explode("bands").alias("band"))
+    shared = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    # A text has one row for each of its bands, so this window stays small.
+    meets = F.sum("n").over(Window.partitionBy("copy")).alias("meets")
+    members = scratch.store(bands.join(shared, "band").select("copy", "band", "n", meets), "members")
+    wanted = signed.groupBy("copy").agg(F.min("doc_id").alias("doc_id")).join(members, "copy", "left_semi")
+    shingles = scratch.store(_shingles(rows, wanted), "shingles")
+
+    links = labels = None
+    random = [F.xxhash64(F.lit(k), "band", "copy") for k in range(RANDOM_CENTRES)]
+    steps = (lambda m: _centre_pairs(m, [F.col("meets")]), lambda m: _centre_pairs(m, random), _small_bucket_pairs)
+    for k, pairs_of in enumerate(steps):
+        known = members.withColumn("label", F.col("copy")) if labels is None else members.join(labels, "copy", "left").withColumn("label", F.coalesce("label", "copy"))
+        found = scratch.store(_verified(pairs_of(known), shingles, similarity), f"links-{k}")
+        links = found if links is None else links.union(found)
+        labels = reliable_checkpoint(_classes(links))
+    return labels
+
+
 def near_duplicate_classes(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", similarity: float = 0.8) -> DataFrame:
     """``doc_id``, ``class_id``, the smallest id in the document's class, and
     ``exact``, whether its words equal those of the document ``class_id``.
@@ -176,25 +198,10 @@ def near_duplicate_classes(docs: DataFrame, *, doc_id: str = "doc_id", text: str
     another id.
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text"))
-    signed = reliable_checkpoint(_signatures(rows))
-    copies = signed.groupBy("copy").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
-    members = copies.select("copy", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    members = reliable_checkpoint(members.join(shared, "band"))
-    meets = members.groupBy("copy").agg(F.sum("n").alias("meets"))
-    wanted = copies.select("copy", "doc_id").join(meets, "copy", "left_semi")
-    shingles = reliable_checkpoint(_shingles(rows, wanted))
-
-    members = reliable_checkpoint(members.join(meets, "copy"))
-    links = labels = None
-    random = [F.xxhash64(F.lit(k), "band", "copy") for k in range(RANDOM_CENTRES)]
-    for pairs_of in (lambda m: _centre_pairs(m, [F.col("meets")]), lambda m: _centre_pairs(m, random), _small_bucket_pairs):
-        known = members.withColumn("label", F.col("copy")) if labels is None else members.join(labels, "copy", "left").withColumn("label", F.coalesce("label", "copy"))
-        found = reliable_checkpoint(_verified(pairs_of(known), shingles, similarity))
-        links = found if links is None else links.union(found)
-        labels = reliable_checkpoint(_classes(links))
-
-    named = signed.select("doc_id", "copy")
+    with scratch_tables(docs.sparkSession, "near-duplicates") as scratch:
+        signed = scratch.store(_signatures(rows), "signed")
+        labels = _linked_copies(rows, signed, similarity, scratch)
+        named = reliable_checkpoint(signed.select("doc_id", "copy"))
     named = named.join(labels, "copy", "left").withColumn("label", F.coalesce("label", "copy"))
     ids = named.groupBy("label").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "copy")).alias("least"))
     classes = named.join(ids, "label").select("doc_id", F.col("least.doc_id").alias("class_id"), (F.col("copy") == F.col("least.copy")).alias("exact"))
