@@ -76,3 +76,19 @@ def test_record_preview_matches_duckdb(spark):
     )
     expect = [{c: (float(v) if c == "speed" else v) for c, v in zip(cols, r) if v is not None} for r in rows]
     assert got == expect
+
+
+def test_long_chains_join_in_few_rounds(spark, monkeypatch):
+    import random
+
+    from tablewright.operators import components
+
+    rounds = []
+    checkpoint = components.reliable_checkpoint
+    monkeypatch.setattr(components, "reliable_checkpoint", lambda df: rounds.append(1) or checkpoint(df))
+    nodes = list(range(300))
+    random.Random(5).shuffle(nodes)
+    links = [(n, k) for k, pair in enumerate(zip(nodes, nodes[1:])) for n in pair]
+    got = components.connected_components(spark.createDataFrame(links + [(1000, 1000)], "node long, key long"))
+    assert {tuple(r) for r in got.collect()} == {(n, 0) for n in nodes} | {(1000, 1000)}
+    assert len(rounds) < 14
