@@ -18,8 +18,7 @@ Shared definitions:
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.geo import degrees, grid_cell, position_status
@@ -28,7 +27,7 @@ from ..functions.text import ascii_upper, edge_trim
 from ..functions.times import device_time, format_device_time, load_day
 from ..operators.sequence import running_count, time_bucket, with_previous
 from ..operators.topk import top_with_ties
-from ..session import reliable_checkpoint, run_folder
+from ..session import exists, reliable_checkpoint, run_folder, scratch_tables
 from ..sources.tables import table
 
 GPS_COLUMNS = [
@@ -98,6 +97,15 @@ def valid_reports(raw: DataFrame) -> DataFrame:
     )
 
 
+def distinct_readings(raw: DataFrame, *cols: str) -> DataFrame:
+    """The distinct plate, event_time and ``cols`` of the valid reports, for
+    results that repeats cannot change: only these columns are shuffled."""
+    plate = edge_trim("vehicleno")
+    narrow = raw.select(plate.alias("plate"), "recevicetime", *cols).filter(F.col("plate") != "").distinct()
+    timed = narrow.select("plate", device_time("recevicetime").alias("event_time"), *cols)
+    return timed.filter(F.col("event_time").isNotNull())
+
+
 def positioned(df: DataFrame) -> Column:
     return position_status(df["lon"], df["lat"]) == "ok"
 
@@ -151,7 +159,7 @@ def vehicle_daily_summary(raw: DataFrame) -> DataFrame:
 def latest_position(raw: DataFrame) -> DataFrame:
     """Each plate's positioned report with the greatest event_time; ties go to
     the greatest dt, then speed, then mile (NULL lowest)."""
-    v = valid_reports(raw)
+    v = distinct_readings(raw, "dt", "speed", "mile", "lon", "lat")
     v = v.filter(positioned(v))
     best = F.max(
         F.struct(
@@ -328,7 +336,7 @@ def _ordered_input(raw: DataFrame, *cols: str) -> DataFrame:
 
 
 def signal_gaps(raw: DataFrame) -> DataFrame:
-    times = _ordered_input(raw, "event_time").distinct()
+    times = reliable_checkpoint(distinct_readings(raw).distinct())
     p = with_previous(times, "plate", ["event_time"], ["event_time"], time_bucket("event_time"))
     gap = seconds_between("prev_event_time", "event_time")
     return p.filter(gap > SIGNAL_GAP_SECONDS).select(
@@ -376,7 +384,7 @@ def stop_events(raw: DataFrame) -> DataFrame:
 
 
 def mileage_regressions(raw: DataFrame) -> DataFrame:
-    v = _ordered_input(raw, "event_time", "mile").filter(F.col("mile").isNotNull())
+    v = reliable_checkpoint(distinct_readings(raw.filter(F.col("mile").isNotNull()), "mile"))
     p = with_previous(v, "plate", ["event_time", "mile"], ["mile"], time_bucket("event_time"))
     return p.filter(F.col("mile") < F.col("prev_mile")).select(
         "plate",
@@ -388,13 +396,16 @@ def mileage_regressions(raw: DataFrame) -> DataFrame:
 
 
 def vehicles_lost_next_day(raw: DataFrame) -> DataFrame:
-    v = valid_reports(raw)
-    days = v.groupBy("plate", F.to_date("event_time").alias("day")).agg(
-        F.max("event_time").alias("last_seen")
+    days = reliable_checkpoint(
+        distinct_readings(raw).groupBy("plate", F.to_date("event_time").alias("day")).agg(F.max("event_time").alias("last_seen"))
+    )
+    following = F.lead("day").over(Window.partitionBy("plate").orderBy("day"))
+    lost = F.coalesce(following > F.date_add("day", 1), F.lit(True))
+    return (
+        days.withColumn("_lost", lost)
+        .filter(F.col("_lost") & (F.col("day") < days.agg(F.max("day")).scalar()))
+        .drop("_lost")
     )
-    last_day = days.agg(F.max("day")).scalar()
-    following = days.select("plate", F.date_sub("day", 1).alias("day"))
-    return days.filter(F.col("day") < last_day).join(following, ["plate", "day"], "left_anti")
 
 
 # The cleaning job ------------------------------------------------------------------------
@@ -410,45 +421,32 @@ def _speed_reason() -> Column:
     )
 
 
-def clean_frames(raw: DataFrame, for_write: bool = False) -> dict[str, DataFrame]:
+def clean_frames(raw: DataFrame, distinct: DataFrame | None = None) -> dict[str, DataFrame]:
     """The frames of the position cleaning chain, all lazy.
 
-    ``trimmed`` (step 1), ``distinct`` (2), ``positioned`` (3), ``kept`` (4),
-    ``cleaned`` (5) and ``rejects`` (the side output of step 4).
-
-    With ``for_write`` the de-duplication shuffles by range of
-    ``(dt, vehicleno, recevicetime)``: that one exchange both satisfies the
-    de-duplication (equal rows share those columns) and gives every task a
-    contiguous run of load days, so the dt-partitioned write produces few
-    files per day; the third column splits a hot vehicle's day across tasks.
-    The de-duplicated rows are persisted, to be shared by the cleaned table,
-    the rejects and the report.
+    ``distinct`` (after steps 1 and 2; computed unless it is given), ``kept``
+    (after step 4), ``cleaned`` (after step 5) and ``rejects`` (the side output of step 4).
+    Two time forms of one report become equal in step 5; one of them stays.
     """
-    trimmed = raw.withColumn("vehicleno", edge_trim("vehicleno")).filter(
-        F.col("vehicleno").isNotNull() & (F.col("vehicleno") != "")
-    )
-    if for_write:
-        distinct = (
-            trimmed.repartitionByRange("dt", "vehicleno", "recevicetime")
-            .dropDuplicates(GPS_COLUMNS)
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
-    else:
+    if distinct is None:
+        trimmed = raw.withColumn("vehicleno", edge_trim("vehicleno")).filter(F.col("vehicleno") != "")
         distinct = trimmed.dropDuplicates(GPS_COLUMNS)
     pos = distinct.filter(positioned(distinct))
-    kept = pos.filter(F.coalesce(plausible_speed(), F.lit(False)))
-    rejects = pos.filter(~F.coalesce(plausible_speed(), F.lit(False))).withColumn("reason", _speed_reason())
+    plausible = F.coalesce(plausible_speed(), F.lit(False))
+    kept = pos.filter(plausible)
     t = device_time("recevicetime")
-    cleaned = kept.withColumn(
+    retimed = kept.withColumn(
         "recevicetime", F.when(t.isNotNull(), format_device_time(t)).otherwise(F.col("recevicetime"))
-    ).select(*GPS_COLUMNS)
+    )
+    # Sorting into ranges of these columns serves both the de-duplication and
+    # the write: each task holds a run of few load days, and a hot vehicle's
+    # day is split between tasks.
+    spread = retimed.select(*GPS_COLUMNS).repartitionByRange("dt", "vehicleno", "recevicetime", "mile", "lon", "lat")
     return {
-        "trimmed": trimmed,
         "distinct": distinct,
-        "positioned": pos,
         "kept": kept,
-        "cleaned": cleaned,
-        "rejects": rejects.select(*GPS_COLUMNS, "reason"),
+        "cleaned": spread.dropDuplicates(GPS_COLUMNS),
+        "rejects": pos.filter(~plausible).select(*GPS_COLUMNS, _speed_reason().alias("reason")),
     }
 
 
@@ -490,26 +488,27 @@ def clean_report(raw: DataFrame, frames: dict[str, DataFrame] | None = None) ->
     return raw.sparkSession.range(1).select(F.inline(F.array(*rows)))
 
 
-def write_cleaned(frames: dict[str, DataFrame], target: str, rejects_path: str) -> None:
-    """Write the cleaned rows partitioned by dt, replacing only the partitions
-    present in this run, and the speed rejects beside them."""
-    (
-        frames["cleaned"].write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("dt")
-        .parquet(target)
-    )
-    frames["rejects"].write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "dt"
-    ).parquet(rejects_path)
+def _replace_days(rows: DataFrame, target: str, days: list[str], filled: DataFrame) -> None:
+    """Writes ``rows`` partitioned by dt.  All of ``days`` are replaced, also
+    those that have no rows now; other days stay as they are.  ``filled`` holds
+    the load days of ``rows``."""
+    spark = rows.sparkSession
+    old = {day for day in days if exists(spark, f"{target}/dt={day}")}
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dt").parquet(target)
+    for day in old - {r["dt"] for r in (filled.select("dt").distinct().collect() if old else [])}:
+        spark.createDataFrame([], rows.drop("dt").schema).write.mode("overwrite").parquet(f"{target}/dt={day}")
 
 
 def clean_gps_job(raw: DataFrame, out_root: str) -> dict[str, str]:
+    """Writes the cleaned table, the speed rejects and the report.  The
+    distinct rows are stored once and serve all three."""
     paths = {"cleaned": f"{out_root}/cleaned", "rejects": f"{out_root}/rejects", "report": f"{out_root}/report"}
-    frames = clean_frames(raw, for_write=True)
-    write_cleaned(frames, paths["cleaned"], paths["rejects"])
-    clean_report(raw, frames).write.mode("overwrite").parquet(paths["report"])
-    frames["distinct"].unpersist()
+    days = [r["dt"] for r in raw.select("dt").distinct().collect()]
+    with scratch_tables(raw.sparkSession, "distinct-reports") as scratch:
+        frames = clean_frames(raw, scratch.store(clean_frames(raw)["distinct"], "rows"))
+        _replace_days(frames["cleaned"], paths["cleaned"], days, frames["kept"])
+        _replace_days(frames["rejects"], paths["rejects"], days, frames["rejects"])
+        clean_report(raw, frames).write.mode("overwrite").parquet(paths["report"])
     return paths
 
 

@@ -18,7 +18,7 @@ from ..operators import rules as R
 from ..operators.chain import ChainResult, run_chain
 from ..operators.components import connected_components
 from ..operators.positions import with_positions
-from ..session import run_folder
+from ..session import reliable_checkpoint, run_folder
 from ..sources.delimited import (
     PERSON_FIELDS,
     ensure_no_overlap,
@@ -234,8 +234,6 @@ def id_region_counts(records: DataFrame) -> DataFrame:
 
 def record_links(records: DataFrame) -> DataFrame:
     """Records linked through a shared valid ID number or mobile phone."""
-    from ..session import reliable_checkpoint
-
     d = reliable_checkpoint(
         distinct_records(records).withColumn("rid", F.monotonically_increasing_id())
     )
@@ -318,9 +316,10 @@ def trim_sort_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trimmed lines with their text-order rank; also writes them as one
     sorted file, as the rules' sorted-output option does."""
     lines = register_lines(spark, tables_dir).select(edge_trim("line").alias("line"))
-    out = run_folder(spark, "trim_sort_rows")
-    lines.orderBy("line").coalesce(1).write.text(out)
-    return with_positions(lines, ["line"]).select("rank", "line")
+    ranked = reliable_checkpoint(with_positions(lines, ["line"]).select("rank", "line"))
+    # One task writes the file, as asked for, from rows that are in order.
+    ranked.orderBy("rank").select("line").coalesce(1).write.text(run_folder(spark, "trim_sort_rows"))
+    return ranked
 
 
 def write_delimited_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -357,4 +356,7 @@ def person_record_links_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return record_links(_records(spark, tables_dir))
 
 
-
+def person_record_links_shared_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links over the merged registers of several branches, in which people
+    recur under different ids and phones pass from one to the next."""
+    return record_links(register_records(table(spark, tables_dir, "merged_lines")))
