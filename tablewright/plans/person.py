@@ -155,12 +155,16 @@ def clean_records(
     for path in filter(None, (target, rejects_path, report_path)):
         ensure_no_overlap(records, path)
     res = run_chain(records, rules, RECORD_COLUMNS, persist=True)
-    write_delimited(res.output, target, delim, PERSON_FIELDS, "extra", sort=sort, single_file=single_file)
-    if rejects_path is not None:
-        for step, rej in res.rejects.items():
-            rej.write.mode("overwrite").parquet(f"{rejects_path}/step={step}")
-    if report_path is not None:
-        res.report().write.mode("overwrite").parquet(report_path)
+    try:
+        write_delimited(res.output, target, delim, PERSON_FIELDS, "extra", sort=sort, single_file=single_file)
+        if rejects_path is not None:
+            for step, rej in res.rejects.items():
+                rej.write.mode("overwrite").parquet(f"{rejects_path}/step={step}")
+        if report_path is not None:
+            res.report().write.mode("overwrite").parquet(report_path)
+    except Exception:
+        res.unpersist()
+        raise
     return res
 
 

@@ -50,7 +50,7 @@ def _brute(records):
     for members in groups.values():
         if len(members) < 2:
             continue
-        gid = min((records[i]["id"] for i in members), key=lambda s: s.encode())
+        gid = min((records[i]["id"] for i in members if records[i]["id"] is not None), key=lambda s: s.encode(), default=None)
         for i in members:
             r = records[i]
             out.add((r["id"], r["phone"], r["id_card"], gid, len(members)))
@@ -92,3 +92,11 @@ def test_long_chains_join_in_few_rounds(spark, monkeypatch):
     got = components.connected_components(spark.createDataFrame(links + [(1000, 1000)], "node long, key long"))
     assert {tuple(r) for r in got.collect()} == {(n, 0) for n in nodes} | {(1000, 1000)}
     assert len(rounds) < 14
+
+
+def test_merged_registers_match_union_find(spark):
+    d = data_dir("sf0.001")
+    records = person.register_records(spark.read.parquet(f"{d}/merged_lines.parquet"))
+    expect = _brute([r.asDict() for r in person.distinct_records(records).collect()])
+    got = {tuple(r) for r in person.person_record_links_shared_job(spark, d).collect()}
+    assert got and got == expect
