@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.patterns import ID_CARD_PATTERN, MOBILE_PATTERN, OTHER_MOBILE_PATTERN, matches, parse_int32
@@ -258,6 +258,31 @@ def record_links(records: DataFrame) -> DataFrame:
     )
 
 
+def leftover_numbers(records: DataFrame) -> DataFrame:
+    """Phone and ID numbers still found in any field but the id.
+
+    Unlike the mask rules this looks inside values, reads full-width digits,
+    skips hyphens between digits, and checks neither dates nor prefixes beyond
+    the first digits.  One row per record, field and kind with ``found``, how
+    many there are; the numbers themselves are not shown."""
+    fields = [F.struct(F.lit(c).alias("field"), F.col(c).alias("value")) for c in RECORD_COLUMNS if c != "id"]
+    ascii_digits = F.translate("value", "０１２３４５６７８９", "0123456789")
+    joined = F.regexp_replace(ascii_digits, "(?<=[0-9])-(?=[0-9])", "")
+    numbers = F.regexp_extract_all(joined, F.lit("[0-9]{17}[Xx]|[0-9]+"), F.lit(0))
+    kinds = {"phone": r"^(86)?1[3-9][0-9]{9}$", "id_card": r"^([0-9]{17}[0-9Xx]|[0-9]{15})$"}
+
+    def found(pattern: str) -> Column:
+        return F.size(F.filter("numbers", lambda n: n.rlike(pattern))).cast("bigint").alias("found")
+
+    counts = [F.struct(F.lit(kind).alias("kind"), found(pattern)) for kind, pattern in kinds.items()]
+    return (
+        records.select("id", F.inline(F.array(*fields)))
+        .select("id", "field", numbers.alias("numbers"))
+        .select("id", "field", F.inline(F.array(*counts)))
+        .filter("found > 0")
+    )
+
+
 # Jobs of (spark, tables_dir) ------------------------------------------------------------
 
 
@@ -364,3 +389,8 @@ def person_record_links_shared_job(spark: SparkSession, tables_dir: str) -> Data
     """Links over the merged registers of several branches, in which people
     recur under different ids and phones pass from one to the next."""
     return record_links(register_records(table(spark, tables_dir, "merged_lines")))
+
+
+def leftover_personal_data_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What masking has left in the cleaned register."""
+    return leftover_numbers(clean_person_register_job(spark, tables_dir))
