@@ -12,12 +12,14 @@ bucket.  Exact copies are one text throughout.  The texts of a bucket are not
 paired with each other: each is compared with centres, first the one that
 meets most others over all its buckets, which is the original that the others
 were made from if there is one, then some random ones.  What verifies joins
-the centre's class.  Last, in buckets of up to ``SMALL`` texts, those that are
-still in different classes are all compared.
-
-Texts that are near to each other but not to a large bucket's centres share
-changes that its other members lack.  Registers that fall on such changes put
-them in small buckets together.
+the centre's class.  In buckets of up to ``SMALL`` texts, those that are still
+in different classes are all compared.
+
+In larger buckets an exact filter finds the pairs that may still be missing.
+Each text lists its shingles, those that the bucket's centre lacks first.  Two
+similar sets share one of their first shingles in any common order, so only
+texts that do are compared: texts that were changed in different ways do not
+meet, however many a bucket holds.
 """
 
 from __future__ import annotations
@@ -164,6 +166,40 @@ def _small_bucket_pairs(members: DataFrame) -> DataFrame:
     return small.join(other, "band").filter("copy > centre AND label != of").select("copy", "centre").distinct()
 
 
+def _large_bucket_pairs(members: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:
+    """The texts of large buckets that are in different classes and may be
+    similar, in pairs.
+
+    Sets of sizes a and b are similar only if they have ``s / (1 + s) * (a + b)``
+    elements in common.  The first common one cannot come later in either list
+    than leaves room for as many.
+    """
+    large = members.filter(F.col("n") > SMALL)
+    first = F.max(F.struct("meets", "copy"))["copy"].alias("centre")
+    mixed = large.groupBy("band").agg(first, F.min("label").alias("a"), F.max("label").alias("z")).filter("a != z").select("band", "centre")
+    placed = large.join(mixed, "band").select("copy", "label", "centre").distinct()
+
+    others = shingles.select(F.col("copy").alias("centre"), F.col("shingles").alias("others"))
+    changed, same = F.array_except("shingles", "others"), F.array_intersect("shingles", "others")
+    ordered = placed.join(shingles, "copy").join(others, "centre").select(
+        "centre", "copy", "label", F.concat(F.array_sort(changed), F.array_sort(same)).alias("ordered")
+    )
+    size = F.size("ordered")
+    starts = ordered.select(
+        "centre", "copy", "label", size.alias("size"), F.posexplode(F.slice("ordered", 1, F.floor((1 - similarity) * size + 1e-6).cast("int") + 1)).alias("at", "shingle")
+    )
+    share = similarity / (1 + similarity)
+    shorter = starts.filter(F.col("at") <= (1 - 2 * share) * F.col("size") + 1e-6).alias("x")
+    met = (
+        (F.col("x.centre") == F.col("y.centre"))
+        & (F.col("x.shingle") == F.col("y.shingle"))
+        & (F.col("x.label") != F.col("y.label"))
+        & (F.col("x.size") <= F.col("y.size"))
+        & (F.least(F.col("x.size") - F.col("x.at"), F.col("y.size") - F.col("y.at")) >= share * (F.col("x.size") + F.col("y.size")) - 1e-6)
+    )
+    return shorter.join(starts.alias("y"), met).select("x.copy", F.col("y.copy").alias("centre")).distinct()
+
+
 def _linked_copies(rows: DataFrame, signed: DataFrame, similarity: float, scratch: ScratchTables) -> DataFrame:
     """``copy`` and ``label`` of every text that is linked to another one."""
     copies = signed.groupBy("copy").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
@@ -177,7 +213,12 @@ def _linked_copies(rows: DataFrame, signed: DataFrame, similarity: float, scratc
 
     links = labels = None
     random = [F.xxhash64(F.lit(k), "band", "copy") for k in range(RANDOM_CENTRES)]
-    steps = (lambda m: _centre_pairs(m, [F.col("meets")]), lambda m: _centre_pairs(m, random), _small_bucket_pairs)
+    steps = (
+        lambda m: _centre_pairs(m, [F.col("meets")]),
+        lambda m: _centre_pairs(m, random),
+        _small_bucket_pairs,
+        lambda m: _large_bucket_pairs(m, shingles, similarity),
+    )
     for k, pairs_of in enumerate(steps):
         known = members.withColumn("label", F.col("copy")) if labels is None else members.join(labels, "copy", "left").withColumn("label", F.coalesce("label", "copy"))
         found = scratch.store(_verified(pairs_of(known), shingles, similarity), f"links-{k}")

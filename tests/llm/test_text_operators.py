@@ -1,6 +1,7 @@
 """Text operators against brute force, on small rows made up for the tests:
 NULLs, empty texts, repeated rows, ties, and columns with clashing names."""
 
+import random
 import re
 
 import pytest
@@ -105,6 +106,27 @@ def test_near_duplicates_match_brute_force(docs, rows):
     assert {r["doc_id"] for r in kept.collect()} == set(expected.values())
 
 
+def test_large_buckets_lose_no_similar_pair(spark):
+    rng = random.Random(3)
+    base = list(range(200))
+    sets = [base] + [base[k % 9 :] + [1000 + k] for k in range(30)]  # close to the centre
+    for k in range(15):  # alike, but too far from the centre; then far from all
+        own = rng.sample(base, 165) + list(range(2000 + 50 * k, 2030 + 50 * k))
+        sets += [own, own[3:], rng.sample(base, 165) + list(range(5000 + 50 * k, 5030 + 50 * k))]
+    label = [0 if k < 31 else k for k in range(len(sets))]
+    members = spark.createDataFrame([(7, k, near_duplicates.SMALL + 1, -k, label[k]) for k in range(len(sets))], "band long, copy int, n long, meets long, label int")
+    shingles = spark.createDataFrame(list(enumerate(sets)), "copy int, shingles array<int>")
+    got = {frozenset(r) for r in near_duplicates._large_bucket_pairs(members, shingles, 0.8).collect()}
+    similar = {
+        frozenset((i, j))
+        for i, x in enumerate(map(set, sets)) for j, y in enumerate(map(set, sets[:i]))
+        if label[i] != label[j] and len(x & y) >= 0.8 * len(x | y)
+    }
+    assert len(similar) >= 15
+    assert similar <= got
+    assert len(got) < 10 * len(similar)
+
+
 def test_mix_meets_targets(spark):
     rows = [(k, " ".join(["w"] * (1 + k * 37 % 90)), ["a", "b", "c", None][k % 4]) for k in range(400)] + [(900, None, "a")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
