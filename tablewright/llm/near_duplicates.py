@@ -18,8 +18,10 @@ in different classes are all compared.
 In larger buckets an exact filter finds the pairs that may still be missing.
 Each text lists its shingles, those that the bucket's centre lacks first.  Two
 similar sets share one of their first shingles in any common order, so only
-texts that do are compared: texts that were changed in different ways do not
-meet, however many a bucket holds.
+texts that do are compared.  Texts that differ from the centre in more than a
+ninth of their shingles rarely meet.  Many texts that differ by less, yet are
+not similar to each other, do meet: their pairs grow with the square of their
+number.
 """
 
 from __future__ import annotations
@@ -132,21 +134,27 @@ def _shingles(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:
-    """The pairs of ``copy`` and ``centre`` whose shingle sets are similar."""
+    """The classes ``label`` and ``of`` that a pair of similar texts links."""
     left = pairs.join(shingles, "copy")
     right = shingles.select(F.col("copy").alias("centre"), F.col("shingles").alias("others"))
     common = F.size(F.array_intersect("shingles", "others"))
     return (
         left.join(right, "centre")
         .filter(common >= similarity * (F.size("shingles") + F.size("others") - common))
-        .select("copy", "centre")
+        .select("label", "of")
+        .distinct()
     )
 
 
-def _classes(links: DataFrame) -> DataFrame:
-    """``copy`` and ``label`` of every linked text."""
-    stars = links.select(F.col("copy").alias("node"), "centre").union(links.select("centre", "centre"))
-    return connected_components(stars, "node", "centre").select(F.col("node").alias("copy"), F.col("component").alias("label"))
+def _merged(labels: DataFrame | None, links: DataFrame) -> DataFrame:
+    """``copy`` and ``label`` of every linked text, once ``links`` have joined
+    classes.  A text that had no label was the class of its own name."""
+    stars = links.select(F.col("label").alias("node"), "of").union(links.select("of", "of"))
+    joined = connected_components(stars, "node", "of")
+    if labels is None:
+        return joined.select(F.col("node").alias("copy"), F.col("component").alias("label"))
+    texts = labels.union(joined.select("node", "node")).distinct()
+    return texts.join(joined, F.col("label") == F.col("node"), "left").select("copy", F.coalesce("component", "label").alias("label"))
 
 
 def _centre_pairs(members: DataFrame, ranks: list[F.Column]) -> DataFrame:
@@ -154,7 +162,7 @@ def _centre_pairs(members: DataFrame, ranks: list[F.Column]) -> DataFrame:
     the ``ranks``, as far as they are in another class."""
     centre = [F.max(F.struct(r.alias("rank"), F.col("copy").alias("centre"), F.col("label").alias("of"))) for r in ranks]
     centres = members.groupBy("band").agg(F.array(*centre).alias("c")).select("band", F.explode(F.array_distinct("c")).alias("c"))
-    return members.join(centres.select("band", "c.centre", "c.of"), "band").filter("label != of").select("copy", "centre").distinct()
+    return members.join(centres.select("band", "c.centre", "c.of"), "band").filter("label != of").select("copy", "label", "centre", "of").distinct()
 
 
 def _small_bucket_pairs(members: DataFrame) -> DataFrame:
@@ -163,7 +171,7 @@ def _small_bucket_pairs(members: DataFrame) -> DataFrame:
     mixed = small.groupBy("band").agg(F.min("label").alias("a"), F.max("label").alias("z")).filter("a != z").select("band")
     small = small.join(mixed, "band").select("band", "copy", "label")
     other = small.select("band", F.col("copy").alias("centre"), F.col("label").alias("of"))
-    return small.join(other, "band").filter("copy > centre AND label != of").select("copy", "centre").distinct()
+    return small.join(other, "band").filter("copy > centre AND label != of").select("copy", "label", "centre", "of").distinct()
 
 
 def _large_bucket_pairs(members: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:
@@ -197,7 +205,7 @@ def _large_bucket_pairs(members: DataFrame, shingles: DataFrame, similarity: flo
         & (F.col("x.size") <= F.col("y.size"))
         & (F.least(F.col("x.size") - F.col("x.at"), F.col("y.size") - F.col("y.at")) >= share * (F.col("x.size") + F.col("y.size")) - 1e-6)
     )
-    return shorter.join(starts.alias("y"), met).select("x.copy", F.col("y.copy").alias("centre")).distinct()
+    return shorter.join(starts.alias("y"), met).select("x.copy", "x.label", F.col("y.copy").alias("centre"), F.col("y.label").alias("of")).distinct()
 
 
 def _linked_copies(rows: DataFrame, signed: DataFrame, similarity: float, scratch: ScratchTables) -> DataFrame:
@@ -211,19 +219,18 @@ def _linked_copies(rows: DataFrame, signed: DataFrame, similarity: float, scratc
     wanted = signed.groupBy("copy").agg(F.min("doc_id").alias("doc_id")).join(members, "copy", "left_semi")
     shingles = scratch.store(_shingles(rows, wanted), "shingles")
 
-    links = labels = None
+    labels = None
     random = [F.xxhash64(F.lit(k), "band", "copy") for k in range(RANDOM_CENTRES)]
     steps = (
         lambda m: _centre_pairs(m, [F.col("meets")]),
         lambda m: _centre_pairs(m, random),
-        _small_bucket_pairs,
-        lambda m: _large_bucket_pairs(m, shingles, similarity),
+        lambda m: _small_bucket_pairs(m).union(_large_bucket_pairs(m, shingles, similarity)),
     )
     for k, pairs_of in enumerate(steps):
         known = members.withColumn("label", F.col("copy")) if labels is None else members.join(labels, "copy", "left").withColumn("label", F.coalesce("label", "copy"))
-        found = scratch.store(_verified(pairs_of(known), shingles, similarity), f"links-{k}")
-        links = found if links is None else links.union(found)
-        labels = reliable_checkpoint(_classes(links))
+        links = scratch.store(_verified(pairs_of(known), shingles, similarity), f"links-{k}")
+        if labels is None or not links.isEmpty():
+            labels = reliable_checkpoint(_merged(labels, links))
     return labels
 
 

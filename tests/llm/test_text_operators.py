@@ -116,7 +116,7 @@ def test_large_buckets_lose_no_similar_pair(spark):
     label = [0 if k < 31 else k for k in range(len(sets))]
     members = spark.createDataFrame([(7, k, near_duplicates.SMALL + 1, -k, label[k]) for k in range(len(sets))], "band long, copy int, n long, meets long, label int")
     shingles = spark.createDataFrame(list(enumerate(sets)), "copy int, shingles array<int>")
-    got = {frozenset(r) for r in near_duplicates._large_bucket_pairs(members, shingles, 0.8).collect()}
+    got = {frozenset((r["copy"], r["centre"])) for r in near_duplicates._large_bucket_pairs(members, shingles, 0.8).collect()}
     similar = {
         frozenset((i, j))
         for i, x in enumerate(map(set, sets)) for j, y in enumerate(map(set, sets[:i]))
