@@ -45,3 +45,14 @@ def grid_cell(c: str | Column) -> Column:
     second decimal of the text, which is exact for any number of digits.
     Usable positions are positive, so cutting rounds down."""
     return F.floor(F.regexp_extract(degrees_text(c), r"\A[+]?[0-9]*(?:[.][0-9]{0,2})?", 0).try_cast("decimal(38,2)") * 100).cast("int")
+
+
+#: Mean radius of the Earth.
+EARTH_KM = 6371
+
+
+def distance_km(lon_a: Column, lat_a: Column, lon_b: Column, lat_b: Column) -> Column:
+    """The great-circle distance of two positions in degrees."""
+    across = F.pow(F.sin(F.radians(lat_b - lat_a) / 2), 2)
+    along = F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * F.pow(F.sin(F.radians(lon_b - lon_a) / 2), 2)
+    return 2 * EARTH_KM * F.asin(F.least(F.sqrt(across + along), F.lit(1.0)))

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.geo import degrees, grid_cell, position_status
+from ..functions.geo import degrees, distance_km, grid_cell, position_status
 from ..functions.patterns import MOBILE_PATTERN, matches
 from ..functions.text import ascii_upper, edge_trim
 from ..functions.times import device_time, format_device_time, load_day
@@ -347,6 +347,32 @@ def signal_gaps(raw: DataFrame) -> DataFrame:
     )
 
 
+def impossible_moves(raw: DataFrame) -> DataFrame:
+    """Plates seen in two places too far apart to drive in the time between:
+    cloned plates or faulty positions.  Each time with a usable position is
+    compared with the plate's next one, by the closest pair of positions."""
+    places = reliable_checkpoint(
+        distinct_readings(raw.filter(positioned(raw)), "lon", "lat")
+        .select("plate", "event_time", degrees("lon").alias("lon"), degrees("lat").alias("lat"))
+        .distinct()
+    )
+    times = places.select("plate", "event_time").distinct()
+    steps = with_previous(times, "plate", ["event_time"], ["event_time"], time_bucket("event_time")).select(
+        "plate", F.col("prev_event_time").alias("from_time"), F.col("event_time").alias("to_time")
+    )
+    start = places.select("plate", F.col("event_time").alias("from_time"), F.struct("lon", "lat").alias("a"))
+    end = places.select("plate", F.col("event_time").alias("to_time"), F.struct("lon", "lat").alias("b"))
+    moves = steps.join(start, ["plate", "from_time"]).join(end, ["plate", "to_time"])
+    km = distance_km(F.col("a.lon"), F.col("a.lat"), F.col("b.lon"), F.col("b.lat"))
+    speed = F.col("distance_km") * 3600 / seconds_between("from_time", "to_time")
+    return (
+        moves.groupBy("plate", "from_time", "to_time")
+        .agg(F.min(km).alias("distance_km"))
+        .withColumn("speed_kmh", speed)
+        .filter(F.col("speed_kmh") > SPEED_MAX)
+    )
+
+
 def vehicle_trips(raw: DataFrame) -> DataFrame:
     v = _ordered_input(raw, "event_time", "mile", "speed")
     p = with_previous(v, "plate", ["event_time"], ["event_time"], time_bucket("event_time"))
@@ -548,6 +574,10 @@ def signal_gaps_job(spark, d):
     return signal_gaps(_raw(spark, d))
 
 
+def impossible_moves_job(spark, d):
+    return impossible_moves(_raw(spark, d))
+
+
 def vehicle_trips_job(spark, d):
     return vehicle_trips(_raw(spark, d))
 

@@ -269,6 +269,18 @@ SIGNAL_GAPS = (
     "FROM g WHERE epoch(gap_end) - epoch(gap_start) > 600"
 )
 
+IMPOSSIBLE_MOVES = (
+    f"{_VALID}, p AS (SELECT DISTINCT plate, event_time, radians({_deg('lon')}) AS x, radians({_deg('lat')}) AS y "
+    f"FROM valid WHERE {_status()} = 'ok'), t AS (SELECT DISTINCT plate, event_time FROM p), "
+    "s AS (SELECT plate, event_time AS from_time, lead(event_time) OVER (PARTITION BY plate ORDER BY event_time) "
+    "AS to_time FROM t), d AS (SELECT s.plate, from_time, to_time, min(6371 * 2 * asin(least(1, sqrt("
+    "sin((b.y - a.y) / 2) ** 2 + cos(a.y) * cos(b.y) * sin((b.x - a.x) / 2) ** 2)))) AS distance_km FROM s "
+    "JOIN p a ON a.plate = s.plate AND a.event_time = from_time "
+    "JOIN p b ON b.plate = s.plate AND b.event_time = to_time GROUP BY ALL) "
+    "SELECT *, distance_km / ((epoch(to_time) - epoch(from_time)) / 3600) AS speed_kmh FROM d "
+    "WHERE distance_km / ((epoch(to_time) - epoch(from_time)) / 3600) > 220"
+)
+
 VEHICLE_TRIPS = (
     f"{_VALID}, t AS (SELECT DISTINCT plate, event_time FROM valid), "
     "s AS (SELECT plate, event_time, CASE WHEN lag(event_time) OVER w IS NULL OR "

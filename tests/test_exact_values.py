@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.geo import grid_cell
 from tablewright.functions.times import device_time, lenient_date
 from tablewright.operators import rules as R
+from tablewright.plans import gps
 from tablewright.plans.person import birth_consistency, clean_records, register_records
 from tablewright.plans.sql_service import export_result, preview_rows, unique_names
 
@@ -62,3 +63,20 @@ def test_repeated_column_names(spark, tmp_path):
     assert export_result(df, f"{tmp_path}/out", ",")
     assert spark.read.text(f"{tmp_path}/out").first()[0] == "1,2"
     assert unique_names(["a", "a", "a_2"]) == ["a", "a_3", "a_2"]
+
+
+def test_impossible_moves_take_the_closest_positions(spark):
+    # Made-up reports: one degree of latitude is 111.19 km.
+    rows = [
+        ("A", "120.0", "30.0", "2016-08-01 10:00:00"),
+        ("A", "120.0", "31.0", "20160801100000"),
+        ("A", "120.0", "32.0", "2016-08-01 10:20:00"),  # 111 km from the closer one
+        ("A", "0", "0", "2016-08-01 10:25:00"),  # no position, so no step
+        ("A", "120.0", "32.1", "2016-08-01 10:30:00"),
+        ("B", "120.0", "40.0", "2016-08-01 10:00:00"),
+    ]
+    raw = spark.createDataFrame(rows * 2, "vehicleno string, lon string, lat string, recevicetime string")
+    (got,) = gps.impossible_moves(raw).collect()
+    assert (got["plate"], got["from_time"].minute, got["to_time"].minute) == ("A", 0, 20)
+    assert abs(got["distance_km"] - 111.19) < 0.01
+    assert abs(got["speed_kmh"] - 333.58) < 0.01

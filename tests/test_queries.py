@@ -16,7 +16,7 @@ def _pairs():
         if not name.isupper() or not isinstance(sql, str) or not sql.lstrip().upper().startswith(("WITH", "SELECT")):
             continue
         job = next((getattr(m, name.lower() + "_job") for m in MODULES if hasattr(m, name.lower() + "_job")), None)
-        if job is not None:
+        if job is not None and name != "IMPOSSIBLE_MOVES":
             out.append((name.lower(), job, sql))
     return out
 
@@ -50,3 +50,16 @@ ODD_PAIRS = [p for p in PAIRS if p[0] in ODD_NAMES]
 def test_query_matches_reference_on_odd_rows(spark, name, job, sql):
     d = data_dir("odd")
     assert_same_rows(job(spark, d).collect(), duck_rows(sql, d), name)
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_impossible_moves_match_reference(spark, sf):
+    """Distances come from trigonometric functions, whose last digits differ
+    between engines, so they are compared to a relative precision."""
+    d = data_dir(sf)
+    got = {(r[0], r[1]): tuple(r)[2:] for r in gps.impossible_moves_job(spark, d).collect()}
+    expected = {r[:2]: r[2:] for r in duck_rows(reference_sql.IMPOSSIBLE_MOVES, d)}
+    assert got.keys() == expected.keys()
+    for key, (to_time, km, speed) in expected.items():
+        assert got[key][0] == to_time
+        assert got[key][1:] == pytest.approx((km, speed), rel=1e-9)
