@@ -107,12 +107,32 @@ def language_profiles(
     return profiles
 
 
+def labelled_letters(docs: DataFrame, *, text: str = "text", lang: str = "lang") -> list[int]:
+    """The code points of all letters that occur in a labelled text."""
+
+    def run(batches):
+        seen = np.zeros(sys.maxunicode + 1, bool)
+        for b in row_slices(batches, 200):
+            for t in b["text"].to_pylist():
+                seen[_code_points(t)] = True
+        seen[0] = False
+        yield pa.RecordBatch.from_pydict({"letter": np.flatnonzero(seen)})
+
+    labelled = docs.filter(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(F.col(text).alias("text"))
+    return [r["letter"] for r in labelled.mapInArrow(run, "letter bigint").distinct().collect()]
+
+
 class RankOrderModel:
     """Profiles laid out for lookups: a row for each n-gram that any of them
-    holds, a column for each language, and places as values."""
+    holds, a column for each language, and places as values.  With
+    ``letters``, a text has no language if most of its letters are others."""
 
-    def __init__(self, profiles: dict[str, list[int]], size: int = 300):
+    def __init__(self, profiles: dict[str, list[int]], size: int = 300, letters: list[int] | None = None):
         self.size = size
+        self.known = None
+        if letters is not None:
+            self.known = np.zeros(sys.maxunicode + 1, bool)
+            self.known[letters] = True
         self.langs = sorted(profiles)
         self.grams = np.unique(np.concatenate([np.empty(0, np.int64), *(np.array(p, np.int64) for p in profiles.values())]))
         self.places = np.full((len(self.grams), len(self.langs)), -1, np.int64)
@@ -125,6 +145,8 @@ class RankOrderModel:
         points = _code_points(text or "")
         if not self.langs or not points.any():
             return UNKNOWN, 0.0
+        if self.known is not None and 2 * np.count_nonzero(self.known[points]) < np.count_nonzero(points):
+            return UNKNOWN, 0.0
         grams, counts = _count(points)
         top = grams[np.argsort(-counts, kind="stable")[: self.size]]
         at = np.minimum(np.searchsorted(self.grams, top), len(self.grams) - 1)
@@ -134,15 +156,18 @@ class RankOrderModel:
         return self.langs[k], 1.0 - float(apart[k]) / (self.size * len(top))
 
 
-def identify_language(docs: DataFrame, profiles: dict[str, list[int]], carry: list[str], *, text: str = "text") -> DataFrame:
+def identify_language(
+    docs: DataFrame, profiles: dict[str, list[int]], carry: list[str], *, text: str = "text", letters: list[int] | None = None
+) -> DataFrame:
     """One row for each document: ``doc``, a struct of its ``carry`` columns,
     ``lang_pred`` and ``score`` (see ``RankOrderModel.predict``).
 
     A text that is NULL or has no letters is ``und`` with score 0, and so is
-    every text if nothing was learned.  Only the text decides; other columns
-    may have any names and values.
+    every text if nothing was learned, and with ``letters`` every text of
+    which most letters are others.  Only the text decides; other columns may
+    have any names and values.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(RankOrderModel(profiles))
+    shared = docs.sparkSession.sparkContext.broadcast(RankOrderModel(profiles, letters=letters))
     rows = docs.select(F.struct(*carry).alias("doc"), F.col(text).alias("text"))
 
     def run(batches):
@@ -162,12 +187,14 @@ def held_out(doc_id: str = "doc_id") -> F.Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 4 == 2, F.lit(False))
 
 
-def keep_identified(docs: DataFrame, least: float = 0.2) -> DataFrame:
+def keep_identified(docs: DataFrame) -> DataFrame:
     """The documents in which a language is found, columns unchanged.  The
-    profiles come from those with a label.  A score under ``least`` means that
-    hardly any n-gram is in the profile, as in scripts that none of them has."""
-    known = identify_language(docs, language_profiles(docs), docs.columns)
-    return known.filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least)).select("doc.*")
+    profiles come from those with a label.  None is found if most letters of a
+    text occur in no labelled one, as in scripts that were not learned.  The
+    score does not decide: short texts in scripts of thousands of characters
+    share few n-grams with any profile."""
+    known = identify_language(docs, language_profiles(docs), docs.columns, letters=labelled_letters(docs))
+    return known.filter(F.col("lang_pred") != UNKNOWN).select("doc.*")
 
 
 def document_language_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -91,6 +91,19 @@ def test_language_by_profile(spark):
     assert got == {1: "en", 2: "de", 3: "und", 4: "und", 5: "und"}
 
 
+def test_short_texts_of_large_scripts_keep_their_language(spark):
+    rng = random.Random(1)
+    signs = [chr(0x4E00 + k) for k in range(3000)]
+    weights = [1 / (k + 10) for k in range(3000)]
+    # Random characters, made up for the test.
+    rows = [(k, "".join(rng.choices(signs, weights, k=30)), "zh") for k in range(300)] + [(k, prose(k, 20), "en") for k in range(300, 320)]
+    rows += [(900, "".join(rng.choices(signs, weights, k=30)), None), (901, "несколько слов другого письма", None), (902, "12 ?!", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = language.keep_identified(docs)
+    assert kept.columns == docs.columns
+    assert {r["doc_id"] for r in kept.collect()} == {*range(320), 900}
+
+
 def test_near_duplicates_match_brute_force(docs, rows):
     def shingles(text):
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").lower())
