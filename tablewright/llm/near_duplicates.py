@@ -1,11 +1,13 @@
 """Near-duplicate detection with ProbMinHash, banding and exact verification.
 
-A document is a weighted set: its runs of five words, each with its count.
-ProbMinHash lets the runs arrive as Poisson processes whose rates are their
-weights.  Every arrival falls on one of 128 registers, which keep the first
+A document is the set of its runs of five words.  ProbMinHash lets the runs
+arrive as Poisson processes whose rates are their weights.  All weigh the same
+here, however often a document repeats them, because links are defined on plain
+sets: weighted by counts, a text and its copy with one phrase repeated many
+times would hardly ever meet.  Every arrival falls on one of 128 registers, which keep the first
 run to reach them, and a document is done as soon as no run could still
 arrive before the registers' latest time.  Two documents agree in a register
-with the probability Jaccard similarity of their weighted sets.
+with a probability equal to the Jaccard similarity of their sets.
 
 Registers are banded by fours, so documents that agree in a band share a
 bucket.  Exact copies are one text throughout.  The texts of a bucket are not
@@ -48,9 +50,9 @@ SMALL = 64
 BITS = np.uint64(46)
 
 
-def shingle_sets(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def shingle_sets(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of some documents, which have at least one word
-    each: document numbers, hashes and counts.  A document of fewer than five
+    each: document numbers and hashes.  A document of fewer than five
     words is one shingle."""
     padded = [w + [b"-"] * (SHINGLE - len(w)) for w in texts]
     words, _ = word_hashes(b" ".join(b" ".join(w) for w in padded))
@@ -58,8 +60,8 @@ def shingle_sets(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.n
     doc = np.repeat(np.arange(len(texts)), counts)[: len(words) - SHINGLE + 1]
     inside = np.arange(len(doc)) + SHINGLE <= np.cumsum(counts)[doc]
     both = (doc.astype(np.uint64) << BITS) | (window_hashes(words, SHINGLE, 21) >> (np.uint64(64) - BITS))
-    both, n = np.unique(both[inside], return_counts=True)
-    return (both >> BITS).astype(np.int64), both & ((np.uint64(1) << BITS) - np.uint64(1)), n
+    both = np.unique(both[inside])
+    return (both >> BITS).astype(np.int64), both & ((np.uint64(1) << BITS) - np.uint64(1))
 
 
 def prob_min_hash(doc: np.ndarray, shingle: np.ndarray, weight: np.ndarray, docs: int) -> np.ndarray:
@@ -102,7 +104,8 @@ def _signatures(docs: DataFrame) -> DataFrame:
             found = [(i, w) for i, t in enumerate(b["text"].to_pylist()) if t and (w := folded_words(t))]
             if found:
                 texts = [w for _, w in found]
-                bands = band_hashes(prob_min_hash(*shingle_sets(texts), len(texts)))
+                doc, shingle = shingle_sets(texts)
+                bands = band_hashes(prob_min_hash(doc, shingle, np.ones(len(doc)), len(texts)))
                 yield pa.RecordBatch.from_arrays(
                     [
                         b["doc_id"].take(pa.array([i for i, _ in found])),
@@ -124,7 +127,7 @@ def _shingles(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             texts = [folded_words(t or b"") for t in b["text"].to_pylist()]
             found = [(c, w) for c, w in zip(b["copy"].to_pylist(), texts, strict=True) if w and _copy_key(w) == c]
             if found:
-                doc, shingle, _ = shingle_sets([w for _, w in found])
+                doc, shingle = shingle_sets([w for _, w in found])
                 starts = np.searchsorted(doc, np.arange(len(found) + 1)).astype(np.int32)
                 short = pa.array((shingle & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32))
                 yield pa.RecordBatch.from_arrays([pa.array([c for c, _ in found], pa.binary()), pa.ListArray.from_arrays(pa.array(starts), short)], ["copy", "shingles"])

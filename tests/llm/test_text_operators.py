@@ -119,6 +119,15 @@ def test_near_duplicates_match_brute_force(docs, rows):
     assert {r["doc_id"] for r in kept.collect()} == set(expected.values())
 
 
+def test_repeated_phrases_do_not_hide_near_duplicates(spark):
+    rows = []
+    for k in range(20):
+        text = prose(1000 + k, 204)
+        rows += [(2 * k, text), (2 * k + 1, text + " one two three four five" * 100)]
+    got = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {k: k - k % 2 for k in range(40)}
+
+
 def test_large_buckets_lose_no_similar_pair(spark):
     rng = random.Random(3)
     base = list(range(200))
