@@ -32,7 +32,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
@@ -96,8 +96,8 @@ def _copy_key(words: list[bytes]) -> bytes:
 
 
 def _signatures(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``copy``, which is equal for texts with equal words, and
-    ``bands``; for documents with words."""
+    """``doc_id``, ``text_hash``, ``copy``, which is equal for texts with equal
+    words, and ``bands``; for documents with words."""
 
     def run(batches):
         for b in row_slices(batches, 500):
@@ -106,16 +106,18 @@ def _signatures(docs: DataFrame) -> DataFrame:
                 texts = [w for _, w in found]
                 doc, shingle = shingle_sets(texts)
                 bands = band_hashes(prob_min_hash(doc, shingle, np.ones(len(doc)), len(texts)))
+                at = pa.array([i for i, _ in found])
                 yield pa.RecordBatch.from_arrays(
                     [
-                        b["doc_id"].take(pa.array([i for i, _ in found])),
+                        b["doc_id"].take(at),
+                        b["text_hash"].take(at),
                         pa.array([_copy_key(w) for w in texts], pa.binary()),
                         pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1, dtype=np.int32) * bands.shape[1]), pa.array(bands.ravel())),
                     ],
-                    ["doc_id", "copy", "bands"],
+                    ["doc_id", "text_hash", "copy", "bands"],
                 )
 
-    return docs.mapInArrow(run, "doc_id bigint, copy binary, bands array<bigint>")
+    return docs.mapInArrow(run, "doc_id bigint, text_hash bigint, copy binary, bands array<bigint>")
 
 
 def _shingles(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -237,6 +239,23 @@ def _linked_copies(rows: DataFrame, signed: DataFrame, similarity: float, scratc
     return labels
 
 
+def _document_key(doc_id: str, text: str) -> list[Column]:
+    return [F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(F.col(text).cast("binary")).alias("text_hash")]
+
+
+def _labelled(docs: DataFrame, doc_id: str, text: str, similarity: float) -> tuple[DataFrame, DataFrame]:
+    """``doc_id``, ``text_hash``, ``copy`` and the class's ``label`` of every
+    document with words; ``doc_id`` and ``text_hash`` of all others."""
+    rows = docs.select(*_document_key(doc_id, text), F.col(text).cast("binary").alias("text"))
+    with scratch_tables(docs.sparkSession, "near-duplicates") as scratch:
+        signed = scratch.store(_signatures(rows), "signed")
+        labels = _linked_copies(rows, signed, similarity, scratch)
+        named = reliable_checkpoint(signed.select("doc_id", "text_hash", "copy"))
+    named = named.join(labels, "copy", "left").withColumn("label", F.coalesce("label", "copy"))
+    wordless = rows.filter(~F.coalesce(F.col("text").cast("string").rlike(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"), F.lit(False)))
+    return named, wordless.select("doc_id", "text_hash")
+
+
 def near_duplicate_classes(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", similarity: float = 0.8) -> DataFrame:
     """``doc_id``, ``class_id``, the smallest id in the document's class, and
     ``exact``, whether its words equal those of the document ``class_id``.
@@ -248,23 +267,22 @@ def near_duplicate_classes(docs: DataFrame, *, doc_id: str = "doc_id", text: str
     class of its own.  NULL ids are in classes, but never name one that has
     another id.
     """
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text"))
-    with scratch_tables(docs.sparkSession, "near-duplicates") as scratch:
-        signed = scratch.store(_signatures(rows), "signed")
-        labels = _linked_copies(rows, signed, similarity, scratch)
-        named = reliable_checkpoint(signed.select("doc_id", "copy"))
-    named = named.join(labels, "copy", "left").withColumn("label", F.coalesce("label", "copy"))
+    named, wordless = _labelled(docs, doc_id, text, similarity)
     ids = named.groupBy("label").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "copy")).alias("least"))
     classes = named.join(ids, "label").select("doc_id", F.col("least.doc_id").alias("class_id"), (F.col("copy") == F.col("least.copy")).alias("exact"))
-    wordless = rows.filter(~F.coalesce(F.col("text").cast("string").rlike(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"), F.lit(False)))
     return classes.union(wordless.select("doc_id", F.col("doc_id").alias("class_id"), F.lit(True).alias("exact")))
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """One document of each class, that with the smallest id, columns
-    unchanged."""
-    kept = near_duplicate_classes(docs).filter(F.col("doc_id").eqNullSafe(F.col("class_id"))).select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+    """One document of each class, columns unchanged: that with the smallest
+    id, then the smallest hash of its text.  Of rows that are equal in both,
+    one stays, also if they have no words."""
+    named, wordless = _labelled(docs, "doc_id", "text", 0.8)
+    least = named.groupBy("label").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("least"))
+    kept = least.select("least.doc_id", "least.text_hash").union(wordless).select(F.struct("doc_id", "text_hash").alias("_kept"))
+    # One struct as key serves both steps with one shuffle, and its NULL ids are equal.
+    single = docs.withColumn("_kept", F.struct(*_document_key("doc_id", "text"))).dropDuplicates(["_kept"])
+    return single.join(kept, "_kept", "left_semi").select(docs.columns)
 
 
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -128,6 +128,13 @@ def test_repeated_phrases_do_not_hide_near_duplicates(spark):
     assert got == {k: k - k % 2 for k in range(40)}
 
 
+def test_one_row_of_each_class_is_kept(spark):
+    a, b, c = prose(1, 200), prose(2, 200), prose(3, 200)
+    rows = [(1, a), (1, a), (1, a + " tail"), (2, b), (2, a + " end"), (None, c), (None, c + " tail"), (None, c), (3, "?!"), (3, "?!"), (4, None)]
+    kept = near_duplicates.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, (r["text"] or "")[:20]) for r in kept) == [(0, c[:20]), (1, a[:20]), (2, b[:20]), (3, "?!"), (4, "")]
+
+
 def test_large_buckets_lose_no_similar_pair(spark):
     rng = random.Random(3)
     base = list(range(200))
