@@ -12,13 +12,15 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import reliable_checkpoint
 from ..sources.tables import table
 
 LIMIT = 64 << 20
+#: Shards of equal rows that one task fills.
+PART_SHARDS = 8
 
 
 def _prefix(hashed: str, depth: int) -> Column:
@@ -62,8 +64,7 @@ def assign_shards(docs: DataFrame, carry: list[str], *, doc_id: str = "doc_id",
 
     A NULL text has 0 bytes.  A text over the limit gets a shard to itself.
     Equal rows, such as repeats made for a training mix, share a hash and so a
-    shard; should they exceed the limit together, they are dealt in turn over
-    shards of their own, half full on average.
+    shard; should they exceed the limit together, they fill shards of their own.
     """
     rows = docs.select(
         F.struct(*carry).alias("doc"),
@@ -72,20 +73,41 @@ def assign_shards(docs: DataFrame, carry: list[str], *, doc_id: str = "doc_id",
     )
     groups = reliable_checkpoint(rows.groupBy("hash").agg(F.sum("bytes").alias("bytes"), F.count(F.lit(1)).alias("n")))
     depth, directory = build_directory(groups.filter(F.col("bytes") <= limit), limit)
-    parts = F.least(F.col("n"), F.ceil(2 * F.col("bytes") / limit)).alias("parts")
+    over = groups.filter(F.col("bytes") > limit)
     large = (
-        groups.filter(F.col("bytes") > limit)
-        .groupBy(_prefix("hash", depth).alias("prefix"))
-        .agg(F.map_from_entries(F.collect_list(F.struct("hash", F.struct(parts, "bytes")))).alias("large"))
+        over.groupBy(_prefix("hash", depth).alias("prefix"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("hash", F.struct("n", "bytes")))).alias("large"))
     )
     found = rows.withColumn("prefix", _prefix("hash", depth)).join(directory.join(large, "prefix", "full"), "prefix", "left")
-    own = F.try_element_at("large", F.col("hash"))
-    turn = F.pmod(F.monotonically_increasing_id(), own["parts"])
-    return found.select(
+    found = found.withColumn("own", F.try_element_at("large", F.col("hash")))
+    single = found.filter("own IS NULL OR own.n = 1").select(
         "doc",
         "bytes",
-        F.when(own.isNotNull(), F.format_string("own-%x-%d", "hash", turn)).otherwise(F.col("shard")).alias("shard"),
-        F.when(own.isNotNull(), F.ceil(own["bytes"] / own["parts"])).otherwise(F.col("shard_bytes")).alias("shard_bytes"),
+        F.when(F.col("own").isNotNull(), F.format_string("own-%x", "hash")).otherwise(F.col("shard")).alias("shard"),
+        F.coalesce("own.bytes", "shard_bytes").alias("shard_bytes"),
+    )
+    if over.filter("n > 1").isEmpty():
+        return single
+    return single.union(_filled_shards(found.filter("own.n > 1"), limit))
+
+
+def _filled_shards(rows: DataFrame, limit: int) -> DataFrame:
+    """Shards for groups of equal rows that exceed the limit together.  Each
+    part of a group, of about ``PART_SHARDS`` shards, is numbered by one task
+    and fills its shards in turn."""
+    part = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.ceil(F.col("own.bytes") / (PART_SHARDS * limit)))
+    numbered = rows.withColumn("part", part).select(
+        "*",
+        (F.row_number().over(Window.partitionBy("hash", "part").orderBy("bytes")) - 1).alias("at"),
+        F.count(F.lit(1)).over(Window.partitionBy("hash", "part")).alias("in_part"),
+    )
+    fit = F.greatest(F.lit(1), F.floor(F.lit(limit) / F.col("bytes")))
+    turn = F.floor(F.col("at") / fit)
+    return numbered.select(
+        "doc",
+        "bytes",
+        F.format_string("own-%x-%d-%d", "hash", "part", turn).alias("shard"),
+        (F.col("bytes") * F.least(fit, F.col("in_part") - turn * fit)).alias("shard_bytes"),
     )
 
 

@@ -176,3 +176,18 @@ def test_shards_keep_their_limit(spark):
     for r in got:
         sizes.setdefault(r["shard"], []).append(r["bytes"])
     assert all(sum(s) <= 500 or len(s) == 1 for s in sizes.values())
+
+
+def test_equal_rows_fill_shards_up_to_the_limit(spark):
+    rows = [(1, "z" * 10) if k % 12 == 0 else (k + 10, "x") for k in range(6000)]
+    rows += [(2, "y" * 300)] * 5 + [(3, "w" * 900)] * 2 + [(4, "v" * 900)]
+    got = sharding.assign_shards(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), ["doc_id"], limit=500).collect()
+    assert len(got) == len(rows)
+    shards = {}
+    for r in got:
+        shards.setdefault((r["shard"], r["shard_bytes"]), []).append(r)
+    assert len({s for s, _ in shards}) == len(shards)
+    for (_, size), own in shards.items():
+        assert sum(r["bytes"] for r in own) == size
+        assert size <= 500 or len(own) == 1
+    assert len({r["shard"] for r in got if r["doc"]["doc_id"] == 1}) <= 12
