@@ -12,7 +12,8 @@ around it does vary.
 Much template text differs from page to page, such as menus with changing
 links and adverts.  Elements that state such a purpose by their tag, role or
 class therefore have no importance from the start, and where a page marks its
-article, only that is its text.
+article, only that is its text.  A stated purpose does not count where the
+element turns out to be a wrapper of the page's own text.
 """
 
 from __future__ import annotations
@@ -54,6 +55,11 @@ NO_TEXT_NAMES = {
     "sidebar", "signup", "skip", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
 ARTICLE_TAGS = {"article", "main"}
+#: What an element's tag, role or names state: nothing; a purpose that the
+#: names of layout boxes may state by accident; a purpose; text never shown.
+NOTHING, LAYOUT, PURPOSE, NEVER = range(4)
+#: Elements that state a purpose by their tag, yet may stand around an article.
+PURPOSE_TAGS = {"aside", "footer", "menu", "nav"}
 #: An opening tag of the key ends open elements of these kinds.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 SCOPES = {"ul", "ol", "dl", "table", "article", "section", "div", "body", "html", "main"}
@@ -62,10 +68,21 @@ SCOPES = {"ul", "ol", "dl", "table", "article", "section", "div", "body", "html"
 class Element:
     """An open element: its path from the root, and what it is for."""
 
-    __slots__ = ("tag", "path", "no_text", "article", "children")
+    __slots__ = ("tag", "path", "above", "states", "no_text", "article", "children")
 
-    def __init__(self, tag: str, path: str, no_text: bool, article: bool):
-        self.tag, self.path, self.no_text, self.article, self.children = tag, path, no_text, article, []
+    def __init__(self, tag: str, path: str, above: Element | None, states: int):
+        self.tag, self.path, self.above, self.states, self.children = tag, path, above, states, []
+        self.no_text = states > NOTHING or above is not None and above.no_text
+        # The innermost marked article around the element's text.
+        self.article = self if tag in ARTICLE_TAGS else above and above.article
+
+    def around(self) -> list[Element]:
+        """The element and all around it, outermost first."""
+        out, e = [], self
+        while e:
+            out.append(e)
+            e = e.above
+        return out[::-1]
 
 
 class PageReader(HTMLParser):
@@ -74,9 +91,10 @@ class PageReader(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open = [Element("", "", False, False)]
+        self.open = [Element("", "", None, NOTHING)]
         self.blocks: list[tuple[list[Element], str]] = []
         self.elements: list[Element] = []
+        self.all: list[Element] = []
         self.text: list[str] = []
 
     def _end_block(self) -> None:
@@ -85,13 +103,58 @@ class PageReader(HTMLParser):
                 self.blocks.append(([e for e in self.open if e.tag not in INLINE], text))
             self.text = []
 
-    def _states_no_text(self, tag: str, attrs: dict[str, str | None]) -> bool:
+    def _states(self, tag: str, attrs: dict[str, str | None]) -> int:
         if tag in ("html", "body") or tag in ARTICLE_TAGS and not attrs:
-            return False
-        if tag in NO_TEXT or tag == "header" and not self.open[-1].article or "hidden" in attrs:
-            return True
-        names = re.split(r"[^a-z0-9]+", f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower())
-        return (attrs.get("role") or "").lower() in NO_TEXT_ROLES or not NO_TEXT_NAMES.isdisjoint(names) and not {"has", "with", "no"} & set(names)
+            return NOTHING
+        if "hidden" in attrs or tag in NO_TEXT and tag not in PURPOSE_TAGS and tag != "form":
+            return NEVER
+        if tag in PURPOSE_TAGS or tag == "header" and not self.open[-1].article or (attrs.get("role") or "").lower() in NO_TEXT_ROLES - {"form"}:
+            return PURPOSE
+        given = f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower()
+        names = re.split(r"[^a-z0-9]+", given)
+        if not NO_TEXT_NAMES.isdisjoint(names) and not {"has", "with", "no"} & set(names):
+            return LAYOUT if NO_TEXT_NAMES.isdisjoint(given.split()) else PURPOSE
+        return LAYOUT if tag == "form" or (attrs.get("role") or "").lower() == "form" else NOTHING
+
+    def _clear(self, wrappers: list[Element]) -> None:
+        for e in wrappers:
+            e.states = NOTHING
+        for e in self.all:
+            e.no_text = e.states > NOTHING or e.above.no_text
+
+    def find_wrappers(self) -> None:
+        """Clears the purpose of elements that hold the page's own text: first,
+        from the outside, of layout boxes with most of all text, then of what
+        is around the largest marked article.  Ends once a marked article has
+        text, so that comments and teasers beside it stay out."""
+        if not any(chain[-1].no_text for chain, _ in self.blocks):
+            return
+        inside, total = Counter(), 0
+        for chain, text in self.blocks:
+            around = chain[-1].around()
+            if not any(e.states == NEVER for e in around):
+                total += len(text)
+                inside.update({e: len(text) for e in around if e.states == LAYOUT})
+        for e in [e for e in self.all if 2 * inside[e] > total]:
+            if self._has_article():
+                return
+            self._clear([e])
+        if self._has_article():
+            return
+        articles, shown = Counter(), 0
+        for chain, text in self.blocks:
+            last = chain[-1]
+            shown += 0 if last.no_text else len(text)
+            if last.article and not any(e.states for e in last.around()[len(last.article.around()) - 1 :]):
+                if not any(e.states == NEVER for e in last.article.around()):
+                    articles[last.article] += len(text)
+        if articles:
+            (article, size), = articles.most_common(1)
+            if size > shown:
+                self._clear(article.around())
+
+    def _has_article(self) -> bool:
+        return any(chain[-1].article and not chain[-1].no_text for chain, _ in self.blocks)
 
     def handle_starttag(self, tag, attrs):
         if tag in VOID:
@@ -105,9 +168,8 @@ class PageReader(HTMLParser):
         attrs = dict(attrs)
         above = self.open[-1]
         name = f"{tag}.{attrs.get('class') or attrs.get('id') or ''}" if tag not in INLINE else tag
-        self.open.append(
-            Element(tag, above.path if tag in INLINE else f"{above.path}/{name}", above.no_text or self._states_no_text(tag, attrs), above.article or tag in ARTICLE_TAGS)
-        )
+        self.open.append(Element(tag, above.path if tag in INLINE else f"{above.path}/{name}", above, self._states(tag, attrs)))
+        self.all.append(self.open[-1])
         if tag not in INLINE:
             self.elements.append(self.open[-1])
 
@@ -140,6 +202,7 @@ def read_page(html: str | None) -> PageReader:
     page.feed(html or "")
     page.close()
     page._end_block()
+    page.find_wrappers()
     return page
 
 

@@ -37,6 +37,20 @@ def test_main_text_leaves_out_the_rest(spark):
     assert (got[90], got[91]) == ("", "")
 
 
+def test_wrappers_do_not_hide_the_text():
+    # Pages made up for the test.
+    article = "<main><article><h1>Title</h1><p>The text of the page.</p></article><div class='post-comments'>" + "Much said here. " * 20 + "</div></main>"
+    plain = "<div class='text'><p>The text of the page, which is longer.</p></div><div class='sidebar'>Links</div><nav>Menu</nav>"
+    for wrapper in ("<form id='aspnetForm'>{}</form>", "<div class='content-sidebar-wrap'>{}</div>", "<form><div class='sidebar-right'>{}</div></form>"):
+        page = "<html><head><title>T</title></head><body><header>Site</header>" + wrapper + "<footer>f</footer></body></html>"
+        assert main_text.main_text(page.format(article), set()) == "Title\nThe text of the page."
+        assert main_text.main_text(page.format(plain), set()) == "The text of the page, which is longer."
+    assert main_text.main_text("<div class='sidebar'><article>The text</article></div>", set()) == "The text"
+    teaser = "<div class='text'>The text of the page.</div><div class='related'><article>Read on</article></div><template><article>Never shown at all, long</article></template>"
+    assert main_text.main_text(teaser, set()) == "The text of the page."
+    assert main_text.main_text("<nav>only</nav><script>var x = 1</script>", set()) == ""
+
+
 def test_top_k_matches_brute_force(spark):
     rng = np.random.default_rng(5)
     vectors = rng.normal(size=(300, 16)) / 4
