@@ -5,7 +5,8 @@ each element, in how many ways pages fill it.  Two entropies measure that:
 *presentation*, over the sequences of child elements, and *content*, over the
 texts below the element.  An element that looks and reads the same on every
 page carries nothing of the page itself: it is template, and its branch is
-removed from each page.  Pages that are mostly copies of one another also
+removed from each page, except between the other text of a marked article,
+where it is a usual subheading or the like.  Pages that are mostly copies of one another also
 repeat their articles, so a branch counts as template only where the page
 around it does vary.
 
@@ -274,7 +275,17 @@ def main_text(html: str | None, template: set[int]) -> str:
     if any(chain[-1].article for chain, _ in blocks):
         blocks = [(chain, text) for chain, text in blocks if chain[-1].article]
     if template:
-        kept = [(c, t) for c, t in blocks if not any(_number(e.path) in template for e in c[1:])]
+        own = [not any(_number(e.path) in template for e in c[1:]) for c, _ in blocks]
+        # What many pages repeat amid the text of a marked article is part of it, such as usual subheadings.
+        spans = {}
+        for k, (chain, _) in enumerate(blocks):
+            if own[k] and (article := chain[-1].article):
+                spans[article] = (spans.get(article, (k,))[0], k)
+        kept = []
+        for k, (chain, text) in enumerate(blocks):
+            first, last = spans.get(chain[-1].article, (k, k))
+            if own[k] or first < k < last:
+                kept.append((chain, text))
         # On a page of a site that repeats whole articles, everything looks like template.
         blocks = kept or blocks
     return "\n".join(text for _, text in blocks)

@@ -37,6 +37,17 @@ def test_main_text_leaves_out_the_rest(spark):
     assert (got[90], got[91]) == ("", "")
 
 
+def test_usual_subheadings_stay_in_the_article(spark):
+    # Recipes made up for the test.
+    page = (
+        "<body><div class='top'>Our site</div><article><div class='label'>Recipe</div><h1>Dish {0}</h1><h2>Ingredients</h2><ul><li>{0} eggs</li></ul>"
+        "<h3>Method</h3><p>Boil {0} minutes.</p><div class='tail'>Print this page</div></article></body>"
+    )
+    rows = [(k, "http://a.example/x", page.format(k)) for k in range(8)]
+    got = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"), ["page_id"]).collect()
+    assert {r["page"]["page_id"]: r["text"] for r in got} == {k: f"Dish {k}\nIngredients\n{k} eggs\nMethod\nBoil {k} minutes." for k in range(8)}
+
+
 def test_wrappers_do_not_hide_the_text():
     # Pages made up for the test.
     article = "<main><article><h1>Title</h1><p>The text of the page.</p></article><div class='post-comments'>" + "Much said here. " * 20 + "</div></main>"
