@@ -11,6 +11,11 @@ A task first compares the windows it holds.  Repeats found there are settled,
 and only the earliest occurrence travels, so a passage that a large part of
 all documents share reaches its bucket once from each slice of text, not once
 from each document.
+
+Windows across the edge of such a passage differ in every document, so they all
+travel.  Runs of words that would alone fill a bucket are therefore no
+minimisers: those windows go by words outside the passage, and windows of
+nothing but common runs by a hash of the whole window.
 """
 
 from __future__ import annotations
@@ -33,6 +38,10 @@ MINIMISER = 5
 SLICE_BYTES = 6 << 20
 BUCKET_BYTES = 2 << 20
 
+#: How often a run that fills a bucket is expected in the sample that finds it.
+SAMPLED = 32
+NO_MINIMISER = np.uint64(2**64 - 1)
+
 #: Where a run of windows starts: document, hash of its text, first word, and
 #: how many words (packed strings) or windows (repeats) follow.
 PLACE = np.dtype([("doc", "<i8"), ("text", "<i8"), ("start", "<i4"), ("n", "<i4")])
@@ -95,7 +104,37 @@ def _places(passages: Passages, key: np.ndarray, starts: np.ndarray, counts: np.
     return out
 
 
-def pack_slice(docs: dict[tuple[int, int], bytes], window: int, buckets: int) -> Iterator[dict]:
+def common_runs(texts: DataFrame, window: int) -> np.ndarray:
+    """Hashes of the runs of ``MINIMISER`` words that are so common that the
+    windows around them would fill a bucket, in order; estimated on a sample.
+    They only decide how windows are spread, not which ones are equal."""
+    fill = max(1, BUCKET_BYTES // (8 * window))
+
+    def run(batches):
+        for b in row_slices(batches, 200):
+            words, _ = word_hashes(b" ".join(w for t in b["text"].to_pylist() for w in t.split()))
+            runs, n = np.unique(window_hashes(words, MINIMISER, 13), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(runs.view(np.int64)), pa.array(n.astype(np.int64))], ["run", "n"])
+
+    counts = texts.select("text").sample(min(1.0, SAMPLED / fill), 1).mapInArrow(run, "run bigint, n bigint")
+    common = counts.groupBy("run").agg(F.sum("n").alias("n")).filter(F.col("n") >= min(fill, SAMPLED // 2)).select("run")
+    return np.sort(np.array([r["run"] for r in common.collect()], np.int64).view(np.uint64))
+
+
+def minimisers(words: np.ndarray, window: int, common: np.ndarray) -> np.ndarray:
+    """What each window goes by: its smallest run that is not common, or else
+    the window itself."""
+    runs = window_hashes(words, MINIMISER, 13)
+    if len(common):
+        runs[common[np.minimum(np.searchsorted(common, runs), len(common) - 1)] == runs] = NO_MINIMISER
+    small = _sliding_min(runs, window - MINIMISER + 1)
+    none = small == NO_MINIMISER
+    if none.any():
+        small[none] = window_hashes(words, window, 11)[none]
+    return small
+
+
+def pack_slice(docs: dict[tuple[int, int], bytes], window: int, buckets: int, common: np.ndarray) -> Iterator[dict]:
     """Rows for the buckets of the windows of some documents, keyed by id and
     text hash.  The first row also carries the repeats settled here."""
     keys = sorted(docs)
@@ -105,7 +144,7 @@ def pack_slice(docs: dict[tuple[int, int], bytes], window: int, buckets: int) ->
     s, e = _runs(repeat, p.owner)
     known = _places(p, key, s, e - s).tobytes()
 
-    small = _sliding_min(window_hashes(p.words, MINIMISER, 13), window - MINIMISER + 1) if len(p.owner) else np.empty(0, np.uint64)
+    small = minimisers(p.words, window, common) if len(p.owner) else np.empty(0, np.uint64)
     s, e = _runs(p.inside & ~repeat, small)
     cross = p.owner[s] != p.owner[e - 1] if len(s) else np.empty(0, bool)
     if cross.any():  # equal minimisers on both sides of a document's end
@@ -147,6 +186,7 @@ def repeated_windows(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "te
     rows = docs.select(*_document_key(doc_id, text), F.col(text).cast("binary").alias("text")).filter("text IS NOT NULL")
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     buckets = max(1, total // BUCKET_BYTES)
+    common = common_runs(rows, window)
 
     def pack(batches):
         held, size = {}, 0
@@ -155,9 +195,9 @@ def repeated_windows(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "te
                 held[doc, text_hash] = b" ".join(t.split())
                 size += len(t)
                 if size >= SLICE_BYTES:
-                    yield from _batches(pack_slice(held, window, buckets))
+                    yield from _batches(pack_slice(held, window, buckets, common))
                     held, size = {}, 0
-        yield from _batches(pack_slice(held, window, buckets))
+        yield from _batches(pack_slice(held, window, buckets, common))
 
     def _batches(packed):
         for row in packed:

@@ -51,6 +51,23 @@ def test_repeated_passages_match_brute_force(docs, rows):
     assert sum(e[1] for e in expected.values()) > 600
 
 
+def test_a_common_passage_fills_no_bucket(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "BUCKET_BYTES", 16_000)
+    shared = prose(99, 40)
+    texts = {k: f"{prose(k + 100, 30)} before{k} {shared} after{k} {prose(k + 5000, 30)}" for k in range(1500)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r["doc"]["doc_id"]: r["n_removed"] for r in repeats.remove_repeats(docs, ["doc_id"]).collect()}
+    assert got == {k: 40 if k else 0 for k in texts}
+
+    common = repeats.common_runs(docs.select(docs.text.cast("binary").alias("text")), 20)
+    edge = {}  # how many documents send windows across the passage's edge by the same minimiser
+    for text in texts.values():
+        words, _ = repeats.word_hashes(text.encode())
+        for m in set(repeats.minimisers(words, 20, common)[12:31].tolist()):
+            edge[m] = edge.get(m, 0) + 1
+    assert max(edge.values()) < 20
+
+
 def test_equal_rows_do_not_remove_each_other(spark):
     twice = spark.createDataFrame([(1, prose(1, 30))] * 2, "doc_id long, text string")
     assert [r["n_removed"] for r in repeats.remove_repeats(twice, ["doc_id"]).collect()] == [0, 0]
