@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +19,11 @@ def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def edge_trim(c: str | Column) -> Column:
     """Strip U+0000..U+0020 from both ends (NULL stays NULL)."""
     return F.btrim(col_of(c), F.lit(EDGE_CHARS))
@@ -52,4 +59,4 @@ def split_literal(c: str | Column, delim: str) -> Column:
 
 def ascii_upper(c: str | Column) -> Column:
     """Upper-case ASCII letters only; every other character is unchanged."""
-    return F.translate(col_of(c), _LOWER, _UPPER)
\ No newline at end of file
+    return F.translate(col_of(c), _LOWER, _UPPER)

@@ -10,12 +10,11 @@ Two parsers live here:
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .text import col_of
+from .date_patterns import read_date
+from .text import col_of, let
 
 # Device time forms, tried in this order.
 #   yyyy-MM-dd HH:mm:ss, optionally followed by a dot and ignored digits
@@ -61,24 +60,7 @@ def load_day(dt: str | Column) -> Column:
 
 
 def lenient_date(c: str | Column, pattern: str = "yyyy-M-d") -> Column:
-    """The date that a text starts with, in a pattern of year (``y``), month
-    (``M``) and day (``d``), each once.
-
-    A field takes all digits that follow, or as many as it has letters if the
-    next field comes at once, as in ``yyyyMMdd``.  Month and day overflow roll
-    forward (``2016-02-30`` is 1 March, month 13 is January of the next year,
-    day 0 is the day before the 1st).  Anything after the date is ignored.
-    NULL when the text does not start so, or the date is after year 9999.
-    """
-    c = col_of(c)
-    parts = re.findall(r"(y+|M+|d+)|([^yMd]+)", pattern)
-    expected, order = r"\A", []
-    for k, (field, literal) in enumerate(parts):
-        order += [field[0]] if field else []
-        joined = bool(field) and k + 1 < len(parts) and bool(parts[k + 1][0])
-        expected += re.escape(literal) if literal else f"([0-9]{{{len(field)}}})" if joined else "([0-9]+)"
-    y, m, d = (F.regexp_extract(c, expected, order.index(f) + 1).try_cast("int") for f in "yMd")
-    # No date up to year 9999 needs more months or days than these.
-    known = c.rlike(expected) & y.between(0, 9999) & m.between(0, 120_000) & d.between(0, 3_700_000)
-    date = F.date_add(F.add_months(F.make_date(y, F.lit(1), F.lit(1)), m - 1), d - 1)
-    return F.when(known, F.when(date < F.lit("9999-12-31").cast("date"), date))
+    """The date that a text starts with, read leniently in a pattern; see
+    :mod:`.date_patterns`.  NULL when the text does not start so, or the date is
+    after year 9999."""
+    return let(read_date(c, pattern)["day"], lambda day: F.when(day < F.lit("9999-12-31").cast("date"), day))

@@ -161,7 +161,7 @@ def run_chain(
         if hit is not None and not rule.counts_removed:
             new_flags[f"_h{i}"] = hit
         if rule.code == "42" and not persist:
-            reject_frame = cur.filter(alive_before & ~keep).withColumn("reason", rule.reject_reason())
+            reject_frame = cur.filter(alive_before & ~keep).withColumn("reason", rule.reject_reason(types))
             trimmed = edge_trim_record(columns, types)
             rejects[i] = reject_frame.select(
                 *[trimmed[c].alias(c) for c in columns], "reason"
@@ -173,6 +173,7 @@ def run_chain(
         hit_col = F.col(f"_h{i}") if f"_h{i}" in new_flags else None
         values = rule.rewrite(columns, types, hit_col)
         cur = cur.select(*[values[c].alias(c) for c in columns], *flags)
+        types = rule.types_after(types)
         stretches[-1].frame = cur
         stretches[-1].steps.append(i)
 
@@ -199,7 +200,7 @@ def run_chain(
                     grouped.filter(alive_before & ~F.col(f"_a{i}"))
                     .select(*columns)
                     .dropDuplicates(columns)
-                    .withColumn("reason", rule.reject_reason())
+                    .withColumn("reason", rule.reject_reason(types))
                 )
             deduped = grouped.filter(F.col(f"_a{i}")).select(*columns).dropDuplicates(columns)
             cur = deduped.withColumn(f"_a{i}", F.lit(True))

@@ -26,9 +26,9 @@ from typing import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ..functions.date_patterns import rewritten_date
 from ..functions.patterns import ID_CARD_PATTERN, MOBILE_PATTERN, matches, parse_int32
 from ..functions.text import ltrim_edge, rtrim_edge
-from ..functions.times import lenient_date
 
 TABLE_CODES = ("41", "31", "32")
 FIELD_CODES = ("11", "12", "42", "33", "34", "2")
@@ -38,6 +38,10 @@ FIELD_CODES = ("11", "12", "42", "33", "34", "2")
 DROP_MISSING_TOKENS = ("", "NULL")
 FILL_MISSING_TOKENS = ("", "null", "NULL")
 
+# Names that the types of number columns start with.
+INTEGRAL = ("tinyint", "smallint", "int", "bigint")
+FRACTIONAL = ("decimal", "double", "float")
+
 COUNTER_NAMES = {
     "41": "removed",
     "11": "dropped",
@@ -81,6 +85,24 @@ def any_field_equals(columns: Sequence[str], types: dict[str, str], word: str) -
     return hit
 
 
+def field_text(name: str, types: dict[str, str]) -> Column:
+    """A field as text; whole numbers are plain digits, whatever their type."""
+    c, kind = F.col(name), types.get(name, "string")
+    if kind == "string":
+        return c
+    if kind.startswith(FRACTIONAL):
+        whole = c.try_cast("decimal(38,0)")
+        return F.when(whole == c, whole.cast("string")).otherwise(c.cast("string"))
+    return c.cast("string")
+
+
+def field_number(name: str, types: dict[str, str]) -> Column:
+    """A field as a number: number columns as they are, text only where it is a
+    32-bit integer."""
+    c = F.col(name)
+    return c if types.get(name, "string").startswith(INTEGRAL + FRACTIONAL) else parse_int32(c.cast("string"))
+
+
 def replace_in_row(
     columns: Sequence[str], types: dict[str, str], hit: Column, search: Column, replacement: Column
 ) -> dict[str, Column]:
@@ -128,13 +150,13 @@ class Rule:
         return self.code in ("41", "11", "31")
 
     def hit(self, columns: Sequence[str], types: dict[str, str]) -> Column | None:
-        f = F.col(self.field) if self.field else None
+        f = field_text(self.field, types) if self.field else None
         p = self.params
         if self.code == "12":
             return f.isNull() | f.isin(*FILL_MISSING_TOKENS)
         if self.code == "42":
-            v = parse_int32(f)
-            return v.isNull() | v.between(int(p["low"]), int(p["high"]))
+            v = field_number(self.field, types)
+            return v.isNull() | v.between(p["low"], p["high"])
         if self.code == "32":
             return any_field_equals(columns, types, p["word"])
         if self.code == "33":
@@ -142,16 +164,16 @@ class Rule:
         if self.code == "34":
             return matches(f, p.get("pattern", MOBILE_PATTERN))
         if self.code == "2":
-            return _reformatted(f, p).isNotNull()
+            return rewritten_date(f, p["old_format"], p["new_format"]).isNotNull()
         return None
 
     def keep(self, columns: Sequence[str], types: dict[str, str]) -> Column | None:
-        f = F.col(self.field) if self.field else None
+        f = field_text(self.field, types) if self.field else None
         p = self.params
         if self.code == "11":
             return f.isNotNull() & ~f.isin(*DROP_MISSING_TOKENS)
         if self.code == "42":
-            return F.coalesce(parse_int32(f).between(int(p["low"]), int(p["high"])), F.lit(False))
+            return F.coalesce(field_number(self.field, types).between(p["low"], p["high"]), F.lit(False))
         if self.code == "31":
             return ~any_field_equals(columns, types, p["word"])
         return None
@@ -159,59 +181,50 @@ class Rule:
     def rewrite(
         self, columns: Sequence[str], types: dict[str, str], hit: Column | None = None
     ) -> dict[str, Column]:
-        """New column values; ``hit`` is the rule's hit flag when it has been
-        computed as a column already."""
+        """New column values, of the types in :meth:`types_after`; ``hit`` is the
+        rule's hit flag when it has been computed as a column already."""
         same = {n: F.col(n) for n in columns}
-        f = F.col(self.field) if self.field else None
+        f = field_text(self.field, types) if self.field else None
         p = self.params
         if hit is None and self.code in ("12", "32", "33", "34"):
             hit = self.hit(columns, types)
         if self.code == "12":
-            same[self.field] = F.when(hit, F.lit(p["value"])).otherwise(f)
+            kind = self.types_after(types).get(self.field, "string")
+            old, new = (f, F.lit(p["value"])) if kind == "string" else (F.col(self.field), F.lit(p["value"]).try_cast(kind))
+            same[self.field] = F.when(hit, new).otherwise(old)
         elif self.code == "32":
             same = replace_in_row(columns, types, hit, F.lit(p["word"]), F.lit(p["replacement"]))
         elif self.code in ("33", "34"):
             same = replace_in_row(columns, types, hit, f, F.lit("*"))
+            same[self.field] = F.when(hit, F.lit("*")).otherwise(f)
         elif self.code == "2":
-            same[self.field] = F.coalesce(_reformatted(f, p), f)
+            same[self.field] = F.coalesce(rewritten_date(f, p["old_format"], p["new_format"]), f)
         return same
 
-    def reject_reason(self) -> Column | None:
+    def types_after(self, types: dict[str, str]) -> dict[str, str]:
+        """Column types once the rule has rewritten its columns.
+
+        A masked or reformatted column becomes text.  So does a filled one,
+        unless it holds numbers and the fill value is a number of that kind."""
+        kind = types.get(self.field, "string")
+        if self.code not in ("12", "33", "34", "2") or kind == "string":
+            return types
+        number = {INTEGRAL: r"[+-]?[0-9]+", FRACTIONAL: r"[+-]?[0-9]+(\.[0-9]+)?"}
+        fits = any(kind.startswith(k) and re.fullmatch(p, str(self.params.get("value"))) for k, p in number.items())
+        return types if self.code == "12" and fits else {**types, self.field: "string"}
+
+    def reject_reason(self, types: dict[str, str]) -> Column | None:
         """For the range rule: why a row was not kept."""
         if self.code != "42":
             return None
-        v = parse_int32(F.col(self.field))
+        v = field_number(self.field, types)
         return (
             F.when(v.isNull(), "not_numeric")
-            .when(v < int(self.params["low"]), "below")
+            .when(v < self.params["low"], "below")
             .otherwise("above")
         )
 
 
-def _reformatted(c: Column, params: dict) -> Column:
-    """The reformatted date text, or NULL when the value is not parsed."""
-    old, new = params["old_format"], params["new_format"]
-    spark_new = _to_spark_pattern(new)
-    if old.startswith("yyyy"):
-        gate = c.rlike(r"\A[0-9]{4}")
-    elif old[:4].isalpha():  # fields without separators start with digits too
-        gate = F.lit(True)
-    else:
-        gate = ~c.rlike(r"\A[0-9]{4}")
-    if sorted(x[0] for x in re.findall(r"y+|M+|d+|[Hms]+", old)) == ["M", "d", "y"]:
-        parsed = lenient_date(c, old)
-    else:
-        parsed = F.try_to_timestamp(c, F.lit(_to_spark_pattern(old)))
-    return F.when(gate & parsed.isNotNull(), F.date_format(parsed, spark_new))
-
-
-def _to_spark_pattern(fmt: str) -> str:
-    bad = set(ch for ch in fmt if ch.isalpha()) - set("yMdHms")
-    if bad:
-        raise ValueError(f"unsupported letters {sorted(bad)} in date pattern {fmt!r}")
-    return fmt
-
-
 # Constructors with the parameter names of the job spec -----------------------------
 
 
@@ -228,7 +241,8 @@ def fill_missing(col: str, value: str) -> Rule:
 
 
 def filter_range(col: str, low: int, high: int) -> Rule:
-    return Rule("42", col, {"low": int(low), "high": int(high)})
+    low, high = (max(-(2**62), min(2**62, int(bound))) for bound in (low, high))
+    return Rule("42", col, {"low": low, "high": high})
 
 
 def drop_sensitive(word: str) -> Rule:

@@ -4,6 +4,9 @@ The ``people`` rows are invented for the test: seven string columns, and r2
 is r1 plus a trailing space.
 """
 
+import datetime as dt
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -238,3 +241,60 @@ def test_reformat_with_day_first_pattern(spark):
     res = run_chain(df, [R.reformat_date("d", "dd/MM/yyyy", "yyyy-MM-dd")])
     assert [r["d"] for r in res.output.collect()] == ["2016-08-09", "2016-08-09", "2016-03-02", "", None]
     assert res.report().first()["counter"] == 2
+
+
+# Typed tables -------------------------------------------------------------------------
+
+TYPED = "phone bigint, id_card decimal(18,0), n int, price decimal(12,2), day date, note string"
+
+
+@pytest.fixture(scope="module")
+def typed(spark):
+    """Made-up rows with numbers and dates in columns of their own types."""
+    return spark.createDataFrame(
+        [
+            (13800000001, Decimal("110101198601011234"), 5, Decimal("30.00"), dt.date(2016, 8, 9), "call 13800000001"),
+            (12, None, None, Decimal("30.50"), None, ""),
+            (None, Decimal(7), 70, None, dt.date(2016, 12, 31), None),
+        ],
+        TYPED,
+    )
+
+
+def run_typed(df, rule):
+    res = run_chain(df, [rule])
+    return res.output.withColumn("_c", res.counter(1))
+
+
+def test_masks_hide_number_columns(typed):
+    out = run_typed(typed, R.mask_phone("phone"))
+    assert {(r["phone"], r["note"], r["_c"]) for r in out.collect()} == {
+        ("*", "call *", 1), ("12", "", 1), (None, None, 1),
+    }
+    assert {r["id_card"] for r in run_typed(typed, R.mask_id_card("id_card")).collect()} == {"*", None, "7"}
+    priced = typed.select(F.col("phone").cast("decimal(20,2)"), F.col("phone").cast("double").alias("d"))
+    assert {r["phone"] for r in run_typed(priced, R.mask_phone("phone")).collect()} == {"*", "12", None}
+    assert {r["d"] for r in run_typed(priced, R.mask_phone("d")).collect()} == {"*", "12", None}
+
+
+def test_missing_values_of_number_and_date_columns(typed):
+    for column, left in [("n", 2), ("price", 2), ("day", 2), ("note", 1)]:
+        out = run_typed(typed, R.drop_missing(column)).collect()
+        assert len(out) == left and {r["_c"] for r in out} == {3 - left}
+    filled = run_typed(typed, R.fill_missing("n", "0"))
+    assert dict(filled.dtypes)["n"] == "int" and {r["n"] for r in filled.collect()} == {5, 0, 70}
+    assert {r["n"] for r in run_typed(typed, R.fill_missing("n", "none")).collect()} == {"5", "none", "70"}
+    assert {r["day"] for r in run_typed(typed, R.fill_missing("day", "never")).collect()} == {
+        "2016-08-09", "never", "2016-12-31",
+    }
+
+
+def test_ranges_compare_number_columns_as_numbers(typed):
+    res = run_chain(typed, [R.filter_range("price", 18, 30)])
+    assert [r["price"] for r in res.output.collect()] == [Decimal("30.00")]
+    assert {r["reason"] for r in res.rejects[1].collect()} == {"above", "not_numeric"}
+
+
+def test_date_columns_are_reformatted(typed):
+    out = run_typed(typed, R.reformat_date("day", "yyyy-MM-dd", "dd.MM.yyyy"))
+    assert {r["day"] for r in out.collect()} == {"09.08.2016", None, "31.12.2016"}
