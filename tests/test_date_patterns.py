@@ -72,7 +72,7 @@ def test_many_patterns_at_once(spark):
         f"yyyy-MM-dd{'!' * k}" for k in range(1, 15)
     ]
     texts = ["2016-08-09", "2016-13-45!!", "09/08/2016", "20161301", "99-99-2016", "2016-1-1 1:1:99", "x", "", "201",
-             "20160809101112", "2016-10-1-1"]
+             "20160809101", "2016-10-1-1"]
     values = spark.createDataFrame([(t,) for t in texts * 2] + [(None,)], "joined string")
     formats = spark.createDataFrame([(o, n) for o in old for n in PRINTED], "old_format string, new_format string")
     rows = rewrite_with_formats(values, "joined", formats).collect()
