@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 
 #: A-Z folds to a-z; digits, letters and bytes of non-ASCII characters stay;
 #: everything else separates words.
@@ -104,3 +105,16 @@ def window_hashes(words: np.ndarray, length: int, seed: int) -> np.ndarray:
             return out
         run = mix(run[:-size] * factors[1] + run[size:])
         size *= 2
+
+
+def text_slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """Arrow batches cut to slices of at most ``limit`` bytes of text, or one
+    row, so that memory doesn't depend on how long the texts are."""
+    for batch in batches:
+        sizes = pa.compute.fill_null(pa.compute.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
+        ends, start = np.cumsum(sizes, dtype=np.int64), 0
+        while start < batch.num_rows:
+            before = ends[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(ends, before + limit, side="right")))
+            yield batch.slice(start, end - start)
+            start = end
