@@ -19,7 +19,6 @@ from __future__ import annotations
 import heapq
 import os
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +32,7 @@ from .words import text_slices
 SEQUENCE_TOKENS = 2048
 END_ID = 1
 BUCKET_BYTES = 8 << 20  # of text; its tokens are fewer
-MEMO_WORDS = 1_000_000
+MEMO_WORDS = 500_000
 
 
 class WordTokenizer:
@@ -48,7 +47,7 @@ class WordTokenizer:
         vocabulary = self._tokenizer.get_vocab()
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends_word[[k for token, k in vocabulary.items() if token.endswith("</w>")]] = True
-        self._memo: dict[str, list[int]] = {}
+        self._memo: dict[str, bytes] = {}  # ids as 32-bit numbers
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's ids end."""
@@ -58,15 +57,15 @@ class WordTokenizer:
         words = pc.split_pattern(texts, " ")
         coded = words.flatten().dictionary_encode()
         ids = self._word_ids(coded.dictionary)
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum()))
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        flat = np.frombuffer(b"".join(ids), np.uint32)
         starts, which = np.cumsum(lengths) - lengths, coded.indices.to_numpy()
         taken = lengths[which]
         ends = np.concatenate(([0], np.cumsum(taken)))
         found = flat[np.repeat(starts[which] - ends[:-1], taken) + np.arange(ends[-1])]
         return found, ends[words.offsets.to_numpy()[1:] - words.offsets[0].as_py()]
 
-    def _word_ids(self, words: pa.Array) -> list[list[int]]:
+    def _word_ids(self, words: pa.Array) -> list[bytes]:
         if len(self._memo) > MEMO_WORDS:
             self._memo.clear()
         memo, names, plain = self._memo, words.to_pylist(), pc.utf8_is_alpha(words).to_pylist()
@@ -74,18 +73,20 @@ class WordTokenizer:
         for k in range(0, len(new), 1000):
             self._encode_letters(new[k : k + 1000])
         new = [w for w in names if w not in memo]
-        memo.update(zip(new, (e.ids for e in self._tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+        for k in range(0, len(new), 1000):
+            found = self._tokenizer.encode_batch_fast(new[k : k + 1000], add_special_tokens=False)
+            memo.update((w, np.array(e.ids, np.uint32).tobytes()) for w, e in zip(new[k : k + 1000], found))
         return [memo[w] for w in names]
 
     def _encode_letters(self, words: list[str]) -> None:
         """Words of letters alone, in one call: each ends where a token ends a
         word.  If one of them makes several words, they are left for later."""
-        ids = self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids
-        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        ids = np.array(self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, np.uint32)
+        ends = 4 * np.flatnonzero(self._ends_word[ids]) + 4
         if len(ends) == len(words):
-            start = 0
+            data, start = ids.tobytes(), 0
             for word, end in zip(words, ends.tolist()):
-                self._memo[word] = ids[start:end]
+                self._memo[word] = data[start:end]
                 start = end
 
 
@@ -173,7 +174,7 @@ def packed_sequences(
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _tokenizer(tokenizer).encode
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", 2 << 20):
             ids, ends = encode(batch["text"])
             # Each document's end id goes in after its own ids.
             ids = np.insert(ids, ends, end_id).astype("<u4")
