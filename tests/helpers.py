@@ -12,7 +12,7 @@ import duckdb
 
 TABLES = [
     "gps_reports", "person_lines", "vehicle_owners", "clean_jobs", "sql_requests",
-    "ingest_requests", "source_columns", "source_files", "db_table_sizes", "orders",
+    "ingest_requests", "source_columns", "source_files", "db_table_sizes", "orders", "db_rows", "merged_lines",
 ]
 
 
