@@ -471,6 +471,7 @@ def clean_frames(raw: DataFrame, distinct: DataFrame | None = None) -> dict[str,
     return {
         "distinct": distinct,
         "kept": kept,
+        "retimed": retimed.select(*GPS_COLUMNS),
         "cleaned": spread.dropDuplicates(GPS_COLUMNS),
         "rejects": pos.filter(~plausible).select(*GPS_COLUMNS, _speed_reason().alias("reason")),
     }
@@ -478,7 +479,8 @@ def clean_frames(raw: DataFrame, distinct: DataFrame | None = None) -> dict[str,
 
 def clean_report(raw: DataFrame, frames: dict[str, DataFrame] | None = None) -> DataFrame:
     """Rows in, rows out and rows touched by each of the five steps, computed
-    from one aggregate over the input and one over the de-duplicated rows."""
+    from one aggregate over the input, one over the de-duplicated rows, and the
+    number of rows that still differ once their times have one form."""
     plate = edge_trim("vehicleno")
     before = raw.agg(
         F.struct(
@@ -486,7 +488,9 @@ def clean_report(raw: DataFrame, frames: dict[str, DataFrame] | None = None) ->
             F.count_if(plate.isNotNull() & (plate != "")).alias("plated"),
         ).alias("s")
     ).select("s").scalar()
-    d = (frames or clean_frames(raw))["distinct"]
+    frames = frames or clean_frames(raw)
+    d = frames["distinct"]
+    cleaned = frames["retimed"].dropDuplicates(GPS_COLUMNS).agg(F.count(F.lit(1))).scalar()
     pos = positioned(d)
     keep = pos & F.coalesce(plausible_speed(), F.lit(False))
     after = d.agg(
@@ -498,7 +502,7 @@ def clean_report(raw: DataFrame, frames: dict[str, DataFrame] | None = None) ->
         ).alias("s")
     ).select("s").scalar()
     ins = [before["rows"], before["plated"], after["distinct"], after["positioned"], after["kept"]]
-    outs = ins[1:] + [after["kept"]]
+    outs = ins[1:] + [cleaned]
     rows = []
     for i, name in enumerate(CLEAN_STEPS):
         touched = after["retimed"] if name == "time_format" else ins[i] - outs[i]

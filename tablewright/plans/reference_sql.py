@@ -432,12 +432,14 @@ GPS_CLEAN_REPORT = (
     f"WITH {_STEP2}, s4 AS (SELECT *, {EVENT_TIME} AS event_time FROM s3 WHERE {_PLAUSIBLE}), "
     "c AS (SELECT (SELECT count(*) FROM gps_reports) AS c0, (SELECT count(*) FROM s1) AS c1, "
     "(SELECT count(*) FROM s2) AS c2, (SELECT count(*) FROM s3) AS c3, (SELECT count(*) FROM s4) AS c4, "
-    "(SELECT count(*) FROM s4 WHERE event_time IS NOT NULL) AS t5) "
+    "(SELECT count(*) FROM s4 WHERE event_time IS NOT NULL) AS t5, "
+    "(SELECT count(*) FROM (SELECT DISTINCT * EXCLUDE (event_time) REPLACE (CASE WHEN event_time IS NOT NULL THEN "
+    "strftime(event_time, '%Y-%m-%d %H:%M:%S') ELSE recevicetime END AS recevicetime) FROM s4)) AS c5) "
     "SELECT step, name, CAST(rows_in AS BIGINT) AS rows_in, CAST(rows_out AS BIGINT) AS rows_out, "
     "CAST(touched AS BIGINT) AS touched FROM ("
     "SELECT 1 AS step, 'empty_plate' AS name, c0 AS rows_in, c1 AS rows_out, c0 - c1 AS touched FROM c "
     "UNION ALL SELECT 2, 'dedup', c1, c2, c1 - c2 FROM c UNION ALL SELECT 3, 'position', c2, c3, c2 - c3 FROM c "
-    "UNION ALL SELECT 4, 'speed_range', c3, c4, c3 - c4 FROM c UNION ALL SELECT 5, 'time_format', c4, c4, t5 FROM c)"
+    "UNION ALL SELECT 4, 'speed_range', c3, c4, c3 - c4 FROM c UNION ALL SELECT 5, 'time_format', c4, c5, t5 FROM c)"
 )
 
 # Cleaning requests ----------------------------------------------------------------------

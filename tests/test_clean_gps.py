@@ -49,6 +49,8 @@ def test_rows_that_retiming_makes_equal_are_kept_once(spark, tmp_path):
     rows = [_report("A1", 50, t, "20160801") for t in ("2016-08-01 10:00:00", "20160801100000", "2016/8/1 10:00:00")]
     cleaned, _ = _run(spark, rows, str(tmp_path / "gps"))
     assert cleaned == [("A1", "2016-08-01 10:00:00", "20160801")]
+    report = gps.clean_report(spark.createDataFrame(rows, SCHEMA)).orderBy("step").collect()
+    assert [(r["rows_in"], r["rows_out"], r["touched"]) for r in report] == [(3, 3, 0)] * 4 + [(3, 1, 3)]
 
 
 def test_lost_vehicles_and_repeats(spark):
