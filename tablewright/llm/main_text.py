@@ -66,12 +66,17 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td",
 SCOPES = {"ul", "ol", "dl", "table", "article", "section", "div", "body", "html", "main"}
 
 
+#: Elements open at once, the limit that browsers keep too.
+DEEPEST = 512
+
+
 class Element:
-    """An open element: its path from the root, and what it is for."""
+    """An open element: a number for its path from the root, and what it is
+    for."""
 
     __slots__ = ("tag", "path", "above", "states", "no_text", "article", "children")
 
-    def __init__(self, tag: str, path: str, above: Element | None, states: int):
+    def __init__(self, tag: str, path: int, above: Element | None, states: int):
         self.tag, self.path, self.above, self.states, self.children = tag, path, above, states, []
         self.no_text = states > NOTHING or above is not None and above.no_text
         # The innermost marked article around the element's text.
@@ -92,7 +97,8 @@ class PageReader(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open = [Element("", "", None, NOTHING)]
+        self.open = [Element("", 0, None, NOTHING)]
+        self.paths: dict[tuple[int, str], int] = {}
         self.blocks: list[tuple[list[Element], str]] = []
         self.elements: list[Element] = []
         self.all: list[Element] = []
@@ -167,9 +173,15 @@ class PageReader(HTMLParser):
             self._close_implied(tag)
             self.open[-1].children.append(tag)
         attrs = dict(attrs)
+        # As browsers do: what is nested deeper stands beside its parent.
+        if len(self.open) > DEEPEST:
+            self.open.pop()
         above = self.open[-1]
         name = f"{tag}.{attrs.get('class') or attrs.get('id') or ''}" if tag not in INLINE else tag
-        self.open.append(Element(tag, above.path if tag in INLINE else f"{above.path}/{name}", above, self._states(tag, attrs)))
+        path = above.path
+        if tag not in INLINE:
+            path = self.paths.get((above.path, name)) or self.paths.setdefault((above.path, name), _number(f"{above.path}/{name}"))
+        self.open.append(Element(tag, path, above, self._states(tag, attrs)))
         self.all.append(self.open[-1])
         if tag not in INLINE:
             self.elements.append(self.open[-1])
@@ -194,6 +206,11 @@ class PageReader(HTMLParser):
             if tag in INLINE and self.open[k].tag not in INLINE:
                 return
 
+    def parse_marked_section(self, i, report=1):
+        """Marked sections such as ``<![endif]>`` mean nothing in HTML; they end
+        like a comment at the next ``>``."""
+        return self.rawdata.find(">", i) + 1 or -1
+
     def handle_data(self, data):
         self.text.append(data)
 
@@ -219,11 +236,11 @@ def page_features(html: str | None) -> set[tuple[int, bool, int]]:
     def of(value: str) -> int:
         return number.get(value) or number.setdefault(value, _number(value))
 
-    out = {(of(e.path), True, of(" ".join(dict.fromkeys(e.children)))) for e in page.elements if not e.no_text}
+    out = {(e.path, True, of(" ".join(dict.fromkeys(e.children)))) for e in page.elements if not e.no_text}
     for chain, text in page.blocks:
         if not chain[-1].no_text:
             t = _number(text)
-            out.update((of(e.path), False, t) for e in chain[1:])
+            out.update((e.path, False, t) for e in chain[1:])
     return out
 
 
@@ -275,7 +292,7 @@ def main_text(html: str | None, template: set[int]) -> str:
     if any(chain[-1].article for chain, _ in blocks):
         blocks = [(chain, text) for chain, text in blocks if chain[-1].article]
     if template:
-        own = [not any(_number(e.path) in template for e in c[1:]) for c, _ in blocks]
+        own = [not any(e.path in template for e in c[1:]) for c, _ in blocks]
         # What many pages repeat amid the text of a marked article is part of it, such as usual subheadings.
         spans = {}
         for k, (chain, _) in enumerate(blocks):

@@ -26,12 +26,18 @@ def folded_words(text: bytes) -> list[bytes]:
     return text.translate(FOLD).split()
 
 
-def row_slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
-    """Arrow batches cut to at most ``rows`` rows, so that only a few texts
-    are held as Python objects at a time."""
+def row_slices(batches: Iterator[pa.RecordBatch], rows: int = 1000, limit: int = 16 << 20) -> Iterator[pa.RecordBatch]:
+    """Arrow batches cut to at most ``rows`` rows and ``limit`` bytes, or one
+    row, so that only a few texts are held as Python objects at a time."""
     for batch in batches:
-        for start in range(0, batch.num_rows, rows):
-            yield batch.slice(start, rows)
+        waiting = [batch.slice(start, rows) for start in range(0, batch.num_rows, rows)][::-1]
+        while waiting:
+            part = waiting.pop()
+            if part.num_rows > 1 and part.nbytes > limit:
+                half = part.num_rows // 2
+                waiting += [part.slice(half), part.slice(0, half)]
+            else:
+                yield part
 
 
 def _random_table(seed: int, size: int) -> np.ndarray:

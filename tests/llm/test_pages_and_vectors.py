@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -76,3 +77,16 @@ def test_top_k_matches_brute_force(spark):
         best = [k for k in np.lexsort((np.arange(300), -score)) if k != q][:20]
         expected |= {(q, n + 1, int(k), int(score[k])) for n, k in enumerate(best)}
     assert got == expected
+
+
+def test_broken_markup_never_stops_a_page():
+    # Pages made up for the test.
+    article = "<article><h1>Title</h1><p>The text.</p></article>"
+    for odd in ("<![foo[x]]>", "<![if !IE]>", "<![endif]>", "<![CDATA[x>", "<!>", "<!foo>", "<?php x ?>", "</>", "<!-- >"):
+        assert main_text.main_text(f"<body>{odd}</body>{article}" if odd != "<!-- >" else article + odd, set()).startswith("Title\nThe text."), odd
+        main_text.main_text(article + odd[:-1], set())
+    started = time.perf_counter()
+    for tag in ("div", "b", "p", "li"):
+        assert "deep" in main_text.main_text(f"<{tag}>" * 50_000 + "deep", set())
+        assert len(main_text.page_features(f"<{tag} class='x'>" * 50_000 + "deep")) < 2000
+    assert time.perf_counter() - started < 20
