@@ -55,6 +55,10 @@ NO_TEXT_NAMES = {
     "notice", "notification", "pager", "pagination", "popup", "promo", "related", "replies", "reply", "respond", "share", "sharing",
     "sidebar", "signup", "skip", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
+#: Those that an article's own sections have in longer names too, such as
+#: related-work and notice-period, unless they name what pages list.
+SUBJECT_NAMES = {"notice", "related"}
+LISTED_NAMES = {"articles", "content", "links", "news", "pages", "posts", "stories", "topics"}
 ARTICLE_TAGS = {"article", "main"}
 #: What an element's tag, role or names state: nothing; a purpose that the
 #: names of layout boxes may state by accident; a purpose; text never shown.
@@ -120,7 +124,10 @@ class PageReader(HTMLParser):
         given = f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower()
         names = re.split(r"[^a-z0-9]+", given)
         if not NO_TEXT_NAMES.isdisjoint(names) and not {"has", "with", "no"} & set(names):
-            return LAYOUT if NO_TEXT_NAMES.isdisjoint(given.split()) else PURPOSE
+            if NO_TEXT_NAMES.isdisjoint(given.split()):
+                subject = NO_TEXT_NAMES & set(names) <= SUBJECT_NAMES and LISTED_NAMES.isdisjoint(names)
+                return NOTHING if subject and self.open[-1].article else LAYOUT
+            return PURPOSE
         return LAYOUT if tag == "form" or (attrs.get("role") or "").lower() == "form" else NOTHING
 
     def _clear(self, wrappers: list[Element]) -> None:

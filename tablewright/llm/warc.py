@@ -217,7 +217,10 @@ def read_archives(files: DataFrame, *, range_bytes: int = 16 << 20, payload: boo
 
     kinds = {"bigint": pa.int64(), "string": pa.string(), "binary": pa.binary()}
     arrow = pa.schema([(n, kinds[k]) for n, k in (x.split() for x in schema.split(", "))])
-    return ranges.repartition("path", "start").mapInArrow(run, schema)
+    # A range's row is tiny and stands for megabytes, so Spark must not merge the
+    # tasks: with a number of their own they stay.
+    count = ranges.count()
+    return ranges.repartition(max(count, 1), "path", "start").mapInArrow(run, schema)
 
 
 def page_archive_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -67,7 +67,13 @@ _INVERSE_STEP = np.uint64(pow(int(_STEP), -1, 2**64))
 _CACHE: dict[str, np.ndarray] = {}
 
 
+#: Most powers that a worker keeps; longer texts make their own.
+KEPT_POWERS = 4 << 20
+
+
 def _step_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    if n > KEPT_POWERS:
+        return _powers(_STEP, n), _powers(_INVERSE_STEP, n)
     if len(_CACHE.get("up", ())) < n:
         size = max(n, 1 << 16)
         _CACHE["up"], _CACHE["down"] = _powers(_STEP, size), _powers(_INVERSE_STEP, size)

@@ -79,6 +79,22 @@ def test_top_k_matches_brute_force(spark):
     assert got == expected
 
 
+def test_archives_are_read_by_many_tasks(spark, tmp_path):
+    pages = spark.createDataFrame([(k, None, f"page {k} " * 50) for k in range(60)], "page_id long, url string, html string")
+    records = warc.read_archives(warc.write_archives(pages, f"file://{tmp_path}/w"), range_bytes=500)
+    tasks = records.select("page_id", F.spark_partition_id().alias("task")).collect()
+    assert len(tasks) == 60 and len({r["task"] for r in tasks}) > 8
+
+
+def test_names_within_an_article_need_to_be_whole():
+    # A page made up for the test.
+    page = (
+        "<article><h1>T</h1><section id='related-work'><p>Earlier work.</p></section><div class='notice-period'>Two weeks.</div>"
+        "<div class='notice'>Accept</div><div class='related-posts'>More</div></article>"
+    )
+    assert main_text.main_text(page, set()) == "T\nEarlier work.\nTwo weeks."
+
+
 def test_broken_markup_never_stops_a_page():
     # Pages made up for the test.
     article = "<article><h1>Title</h1><p>The text.</p></article>"
