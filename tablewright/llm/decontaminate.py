@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.text import whole_columns
 from ..session import reliable_checkpoint
 from ..sources.tables import table
 from .words import folded_words, row_slices
@@ -133,7 +134,7 @@ def find_contamination(
     have any names.
     """
     spark = docs.sparkSession
-    rows = docs.select(F.struct(*carry).alias("doc"), F.col(text).alias("text"), F.lit(None).cast(FOUND).alias("found"))
+    rows = docs.select(F.struct(*whole_columns(carry)).alias("doc"), F.col(text).alias("text"), F.lit(None).cast(FOUND).alias("found"))
     listed = items.select(F.col(item_id).cast("string"), F.col(item_text)).toLocalIterator()
     blocks = _blocks(listed, window, block_bytes)
     block = next(blocks, {})

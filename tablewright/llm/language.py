@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.text import whole_columns
 from ..sources.tables import table
 from .words import row_slices
 
@@ -168,7 +169,7 @@ def identify_language(
     have any names and values.
     """
     shared = docs.sparkSession.sparkContext.broadcast(RankOrderModel(profiles, letters=letters))
-    rows = docs.select(F.struct(*carry).alias("doc"), F.col(text).alias("text"))
+    rows = docs.select(F.struct(*whole_columns(carry)).alias("doc"), F.col(text).alias("text"))
 
     def run(batches):
         for b in row_slices(batches):
@@ -192,8 +193,12 @@ def keep_identified(docs: DataFrame) -> DataFrame:
     profiles come from those with a label.  None is found if most letters of a
     text occur in no labelled one, as in scripts that were not learned.  The
     score does not decide: short texts in scripts of thousands of characters
-    share few n-grams with any profile."""
-    known = identify_language(docs, language_profiles(docs), docs.columns, letters=labelled_letters(docs))
+    share few n-grams with any profile.  Without labels nothing can be learned,
+    and all documents stay."""
+    profiles = language_profiles(docs)
+    if not profiles:
+        return docs
+    known = identify_language(docs, profiles, docs.columns, letters=labelled_letters(docs))
     return known.filter(F.col("lang_pred") != UNKNOWN).select("doc.*")
 
 

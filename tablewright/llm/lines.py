@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.text import whole_columns
 from ..session import reliable_checkpoint
 from ..sources.tables import table
 
@@ -87,7 +88,7 @@ def with_dropped_lines(docs: DataFrame, bitmaps: DataFrame, carry: list[str], *,
     ``lines`` before dropping, and the ``kept`` ones.  A NULL or empty text is
     one empty line."""
     rows = docs.select(
-        F.struct(*carry).alias("doc"), F.col(doc_id).alias("_id"), F.xxhash64(text).alias("_hash"), F.col(text).alias("_text")
+        F.struct(*whole_columns(carry)).alias("doc"), F.col(doc_id).alias("_id"), F.xxhash64(text).alias("_hash"), F.col(text).alias("_text")
     )
     marks = bitmaps.select(F.col("doc_id").alias("_marked"), F.col("text_hash").alias("_of"), "dropped")
     joined = rows.join(marks, F.col("_id").eqNullSafe(F.col("_marked")) & (F.col("_hash") == F.col("_of")), "left")

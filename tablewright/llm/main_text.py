@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.text import whole_columns
 from ..session import run_folder
 from ..sources.tables import table
 from .words import row_slices
@@ -324,7 +325,7 @@ def extract_main_text(pages: DataFrame, carry: list[str], *, url: str = "url", h
     count for them.  Repeated pages give repeated rows.
     """
     host = F.lower(F.nullif(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
-    rows = pages.select(F.struct(*carry).alias("page"), host.alias("host"), F.col(html).alias("html"))
+    rows = pages.select(F.struct(*whole_columns(carry)).alias("page"), host.alias("host"), F.col(html).alias("html"))
     # Read back from files, the templates have a known size: Spark broadcasts
     # them below its threshold, and the pages need not be shuffled.
     folder = run_folder(pages.sparkSession, "site-templates")

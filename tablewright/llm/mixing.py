@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.text import whole_columns
 from ..operators.positions import with_positions
 from ..session import reliable_checkpoint
 from ..sources.tables import table
@@ -191,7 +192,7 @@ def mix_sources(docs: DataFrame, carry: list[str], *, doc_id: str = "doc_id", te
     )
     unsized = sources.select(F.col("source").alias("of"), F.lit(0).cast("long").alias("words"), F.lit(0).cast("long").alias("base"), F.lit(-1).cast("long").alias("cut"), F.col("total").alias("source_size"), "target")
     lookup = sized.filter("words > 0").unionByName(unsized)
-    rows = docs.select(F.struct(*carry).alias("doc"), F.col(source).alias("_source"), word_count(F.col(text)).alias("size"), F.shiftrightunsigned(F.xxhash64(doc_id, text), 1).alias("hash"))
+    rows = docs.select(F.struct(*whole_columns(carry)).alias("doc"), F.col(source).alias("_source"), word_count(F.col(text)).alias("size"), F.shiftrightunsigned(F.xxhash64(doc_id, text), 1).alias("hash"))
     return rows.join(lookup, F.col("_source").eqNullSafe(F.col("of")) & (F.col("size") == F.col("words")), "left").select(
         "doc", "size", "source_size", "target", (F.col("base") + (F.col("hash") <= F.col("cut")).cast("long")).alias("copies")
     )

@@ -35,6 +35,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.text import whole_columns
 from ..operators.components import connected_components
 from ..session import ScratchTables, reliable_checkpoint, scratch_tables
 from ..sources.tables import table
@@ -282,7 +283,7 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     kept = least.select("least.doc_id", "least.text_hash").union(wordless).select(F.struct("doc_id", "text_hash").alias("_kept"))
     # One struct as key serves both steps with one shuffle, and its NULL ids are equal.
     single = docs.withColumn("_kept", F.struct(*_document_key("doc_id", "text"))).dropDuplicates(["_kept"])
-    return single.join(kept, "_kept", "left_semi").select(docs.columns)
+    return single.join(kept, "_kept", "left_semi").select(whole_columns(docs.columns))
 
 
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -29,6 +29,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.text import whole_columns
 from ..sources.tables import table
 from .words import row_slices, window_hashes, word_hashes
 
@@ -257,7 +258,7 @@ def remove_repeats(
     """
     marks = repeated_windows(docs, doc_id=doc_id, text=text, window=window)
     marks = marks.groupBy("doc", "text_hash").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
-    rows = docs.select(F.struct(*carry).alias("row"), *_document_key(doc_id, text), F.col(text).cast("binary").alias("text"))
+    rows = docs.select(F.struct(*whole_columns(carry)).alias("row"), *_document_key(doc_id, text), F.col(text).cast("binary").alias("text"))
     joined = rows.join(marks, ["doc", "text_hash"], "left").select("row", "text", "runs")
 
     def run(batches):

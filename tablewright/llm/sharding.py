@@ -15,6 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.text import whole_columns
 from ..session import reliable_checkpoint
 from ..sources.tables import table
 
@@ -67,7 +68,7 @@ def assign_shards(docs: DataFrame, carry: list[str], *, doc_id: str = "doc_id",
     shard; should they exceed the limit together, they fill shards of their own.
     """
     rows = docs.select(
-        F.struct(*carry).alias("doc"),
+        F.struct(*whole_columns(carry)).alias("doc"),
         F.xxhash64(doc_id, text).alias("hash"),
         F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("bytes"),
     )
