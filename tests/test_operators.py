@@ -115,3 +115,14 @@ def test_components_follow_long_chains(spark):
     expect = {n: c for n, c in _components_brute(pairs).items() if any(p[0] == n and p[1] for p in pairs)}
     assert got == expect
     assert got[39] == 0 and got[104] == 102
+
+
+def test_ranked_lines_are_written_in_order(spark, tmp_path, monkeypatch):
+    from tablewright.plans import person
+
+    monkeypatch.setattr(person, "LINES_PER_BLOCK", 7)
+    lines = ["" if k % 10 == 0 else f"line {k}" for k in range(100)]
+    ranked = spark.createDataFrame(list(enumerate(lines, 1)), "rank bigint, line string").repartition(5)
+    person.write_in_order(ranked, str(tmp_path / "sorted"))
+    files = list((tmp_path / "sorted").glob("part-*"))
+    assert len(files) == 1 and files[0].read_text() == "".join(f"{x}\n" for x in lines)
