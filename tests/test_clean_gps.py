@@ -53,6 +53,14 @@ def test_rows_that_retiming_makes_equal_are_kept_once(spark, tmp_path):
     assert [(r["rows_in"], r["rows_out"], r["touched"]) for r in report] == [(3, 3, 0)] * 4 + [(3, 1, 3)]
 
 
+def test_both_deduplications_share_one_shuffle(spark):
+    rows = [_report("A1", 50, t, "20160801") for t in ("2016-08-01 10:00:00", "20160801100000")]
+    for name in ("cleaned", "rejects"):
+        frame = gps.clean_frames(spark.createDataFrame(rows, SCHEMA))[name]
+        plan = frame._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange ") == 1, name
+
+
 def test_lost_vehicles_and_repeats(spark):
     rows = [_report("A1", 50, f"2016-08-0{d} 10:00:00", "20160809") for d in (1, 2, 4, 4)]
     got = gps.vehicles_lost_next_day(spark.createDataFrame(rows, SCHEMA)).collect()
