@@ -40,6 +40,12 @@ def position_status(lon: str | Column, lat: str | Column) -> Column:
     )
 
 
+def usable_position(lon: str | Column, lat: str | Column) -> Column:
+    """Whether the position's status is ok, in fewer steps: only numbers are in
+    range, and zero is not."""
+    return F.coalesce(degrees(lon).between(*LON_RANGE) & degrees(lat).between(*LAT_RANGE), F.lit(False))
+
+
 def grid_cell(c: str | Column) -> Column:
     """The 0.01-degree cell of a position: its degrees times 100, cut at the
     second decimal of the text, which is exact for any number of digits.

@@ -2,6 +2,7 @@
 
 from decimal import Decimal
 
+from tablewright.functions.geo import position_status, usable_position
 from tablewright.plans import gps
 
 SCHEMA = (
@@ -67,3 +68,11 @@ def test_lost_vehicles_and_repeats(spark):
     assert [str(r["day"]) for r in got] == ["2016-08-02"]
     exchanged = gps.vehicles_lost_next_day(spark.createDataFrame(rows, SCHEMA))._jdf.queryExecution().toString()
     assert "heigh" not in exchanged
+
+
+def test_usable_positions_are_those_with_status_ok(spark):
+    texts = [None, "", " ", "x", "0", "-80", "2.99", "3", " 54.0 ", "54.0001", "73", "136", "136.0001", "NaN", "1e2"]
+    rows = spark.createDataFrame([(a, b) for a in texts for b in texts], "lon string, lat string")
+    found = rows.select("lon", "lat", usable_position("lon", "lat").alias("usable"), position_status("lon", "lat").alias("status")).collect()
+    assert all(r["usable"] == (r["status"] == "ok") for r in found)
+    assert {(r["lon"], r["lat"]) for r in found if r["usable"]} == {(a, b) for a in ("73", "136") for b in ("3", " 54.0 ")}
