@@ -10,25 +10,24 @@ arrive before the registers' latest time.  Two documents agree in a register
 with a probability equal to the Jaccard similarity of their sets.
 
 Registers are banded by fours, so documents that agree in a band share a
-bucket.  Exact copies are one text throughout.  The texts of a bucket are not
-paired with each other: each is compared with centres, first the one that
-meets most others over all its buckets, which is the original that the others
-were made from if there is one, then some random ones.  What verifies joins
-the centre's class.  In buckets of up to ``SMALL`` texts, those that are still
-in different classes are all compared.
-
-In larger buckets an exact filter finds the pairs that may still be missing.
-Each text lists its shingles, those that the bucket's centre lacks first.  Two
-similar sets share one of their first shingles in any common order, so only
-texts that do are compared.  Texts that differ from the centre in more than a
-ninth of their shingles rarely meet.  Many texts that differ by less, yet are
-not similar to each other, do meet: their pairs grow with the square of their
-number.
+bucket.  Exact copies are one text throughout.  Every text of a bucket is first
+compared with the bucket's centre, the text that meets most others over all its
+buckets, which is the original that the others were made from if there is one.
+What verifies joins the centre's class.  In buckets of up to ``SMALL`` texts,
+those that are still in different classes are all compared.
+
+In larger buckets an exact filter finds the pairs that may still be missing.  A
+text is listed by its differences from the centre: the shingles that only one
+of the two has.  If two texts are similar and the centre is not similar to both,
+they share a good part of their differences, and so one of those that are
+rarest in the bucket.  Only texts that do are compared, so many texts with
+changes of their own, each at another place, are not paired with each other.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -43,8 +42,6 @@ from .words import folded_words, mix, row_slices, window_hashes, word_hashes
 
 SHINGLE = 5
 REGISTERS, BAND = 128, 4
-#: Random centres of each bucket.
-RANDOM_CENTRES = 3
 #: Texts of a bucket that are compared in full.
 SMALL = 64
 #: Bits of a shingle's hash within its document.
@@ -131,8 +128,9 @@ def _shingles(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             found = [(c, w) for c, w in zip(b["copy"].to_pylist(), texts, strict=True) if w and _copy_key(w) == c]
             if found:
                 doc, shingle = shingle_sets([w for _, w in found])
-                starts = np.searchsorted(doc, np.arange(len(found) + 1)).astype(np.int32)
-                short = pa.array((shingle & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32))
+                both = np.unique((doc.astype(np.uint64) << np.uint64(32)) | (shingle & np.uint64(0xFFFFFFFF)))
+                starts = np.searchsorted(both >> np.uint64(32), np.arange(len(found) + 1)).astype(np.int32)
+                short = pa.array(both.astype(np.uint32).view(np.int32))
                 yield pa.RecordBatch.from_arrays([pa.array([c for c, _ in found], pa.binary()), pa.ListArray.from_arrays(pa.array(starts), short)], ["copy", "shingles"])
 
     joined = docs.join(wanted.withColumnRenamed("doc_id", "at"), F.col("doc_id").eqNullSafe(F.col("at"))).select("text", "copy")
@@ -163,12 +161,12 @@ def _merged(labels: DataFrame | None, links: DataFrame) -> DataFrame:
     return texts.join(joined, F.col("label") == F.col("node"), "left").select("copy", F.coalesce("component", "label").alias("label"))
 
 
-def _centre_pairs(members: DataFrame, ranks: list[F.Column]) -> DataFrame:
-    """Every text of a bucket with the bucket's centres: the first by each of
-    the ``ranks``, as far as they are in another class."""
-    centre = [F.max(F.struct(r.alias("rank"), F.col("copy").alias("centre"), F.col("label").alias("of"))) for r in ranks]
-    centres = members.groupBy("band").agg(F.array(*centre).alias("c")).select("band", F.explode(F.array_distinct("c")).alias("c"))
-    return members.join(centres.select("band", "c.centre", "c.of"), "band").filter("label != of").select("copy", "label", "centre", "of").distinct()
+def _centre_pairs(members: DataFrame) -> DataFrame:
+    """Every text of a bucket with the bucket's centre; each is still a class
+    of its own."""
+    centres = members.groupBy("band").agg(F.max(F.struct("meets", "copy"))["copy"].alias("centre"))
+    pairs = members.join(centres, "band").filter("copy != centre").select("copy", "centre").distinct()
+    return pairs.select("copy", F.col("copy").alias("label"), "centre", F.col("centre").alias("of"))
 
 
 def _small_bucket_pairs(members: DataFrame) -> DataFrame:
@@ -180,38 +178,51 @@ def _small_bucket_pairs(members: DataFrame) -> DataFrame:
     return small.join(other, "band").filter("copy > centre AND label != of").select("copy", "label", "centre", "of").distinct()
 
 
-def _large_bucket_pairs(members: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:
+def _large_bucket_pairs(
+    members: DataFrame, shingles: DataFrame, similarity: float, store: Callable[[DataFrame, str], DataFrame] = lambda df, name: df
+) -> DataFrame:
     """The texts of large buckets that are in different classes and may be
-    similar, in pairs.
+    similar, in pairs.  Texts similar to their bucket's centre are in its class.
 
-    Sets of sizes a and b are similar only if they have ``s / (1 + s) * (a + b)``
-    elements in common.  The first common one cannot come later in either list
-    than leaves room for as many.
+    Sets of sizes a and b are similar if at most ``part * (a + b)`` elements are
+    in only one of them.  Two texts with d and e differences from the centre
+    therefore have at least ``(d - part * a + e - part * b) / 2`` of these in
+    common.  That is more than none, as one of the two is not similar to the
+    centre.  The rarest common one has all others behind it in both lists.
     """
+    part = (1 - similarity) / (1 + similarity)
     large = members.filter(F.col("n") > SMALL)
-    first = F.max(F.struct("meets", "copy"))["copy"].alias("centre")
-    mixed = large.groupBy("band").agg(first, F.min("label").alias("a"), F.max("label").alias("z")).filter("a != z").select("band", "centre")
-    placed = large.join(mixed, "band").select("copy", "label", "centre").distinct()
+    first = F.max(F.struct("meets", "copy", "label")).alias("first")
+    mixed = large.groupBy("band").agg(first, F.min("label").alias("a"), F.max("label").alias("z")).filter("a != z")
+    placed = large.join(mixed.select("band", F.col("first.copy").alias("centre"), F.col("first.label").alias("home")), "band")
+    placed = placed.select("centre", "copy", "label", (F.col("label") != F.col("home")).alias("apart")).distinct()
 
     others = shingles.select(F.col("copy").alias("centre"), F.col("shingles").alias("others"))
-    changed, same = F.array_except("shingles", "others"), F.array_intersect("shingles", "others")
-    ordered = placed.join(shingles, "copy").join(others, "centre").select(
-        "centre", "copy", "label", F.concat(F.array_sort(changed), F.array_sort(same)).alias("ordered")
+    differences = F.concat(F.array_except("shingles", "others"), F.array_except("others", "shingles"))
+    texts = placed.join(shingles, "copy").join(others, "centre").select(
+        "centre", "copy", "label", "apart", differences.alias("differences"),
+        (F.size(differences) - part * F.size("shingles")).alias("excess"), (part * F.size("others")).alias("near"),
     )
-    size = F.size("ordered")
-    starts = ordered.select(
-        "centre", "copy", "label", size.alias("size"), F.posexplode(F.slice("ordered", 1, F.floor((1 - similarity) * size + 1e-6).cast("int") + 1)).alias("at", "shingle")
+    texts = store(texts, "differences")
+    each = texts.select("centre", "copy", F.explode("differences").alias("shingle"))
+    shared = each.groupBy("centre", "shingle").agg(F.count(F.lit(1)).alias("texts")).filter("texts > 1")
+    frequent_first = F.sort_array(F.collect_list(F.struct("texts", "shingle")), asc=False)
+    listed = each.join(shared, ["centre", "shingle"]).groupBy("centre", "copy").agg(frequent_first.alias("listed"))
+    entries = texts.drop("differences").join(listed, ["centre", "copy"]).select(
+        "centre", "copy", "label", "apart", "excess", "near", F.posexplode("listed.shingle").alias("behind", "shingle")
     )
-    share = similarity / (1 + similarity)
-    shorter = starts.filter(F.col("at") <= (1 - 2 * share) * F.col("size") + 1e-6).alias("x")
+    # A text apart may match any other; one of the centre's class only those apart.
+    least = (F.col("excess") + F.when(F.col("apart"), -F.col("near")).otherwise(F.col("near"))) / 2
+    entries = store(entries.filter(F.col("behind") + 1 >= least - 1e-6), "entries")
     met = (
         (F.col("x.centre") == F.col("y.centre"))
         & (F.col("x.shingle") == F.col("y.shingle"))
         & (F.col("x.label") != F.col("y.label"))
-        & (F.col("x.size") <= F.col("y.size"))
-        & (F.least(F.col("x.size") - F.col("x.at"), F.col("y.size") - F.col("y.at")) >= share * (F.col("x.size") + F.col("y.size")) - 1e-6)
+        & (~F.col("y.apart") | (F.col("x.copy") > F.col("y.copy")))
+        & (F.least("x.behind", "y.behind") + 1 >= (F.col("x.excess") + F.col("y.excess")) / 2 - 1e-6)
     )
-    return shorter.join(starts.alias("y"), met).select("x.copy", "x.label", F.col("y.copy").alias("centre"), F.col("y.label").alias("of")).distinct()
+    pairs = entries.filter("apart").alias("x").join(entries.alias("y"), met)
+    return pairs.select("x.copy", "x.label", F.col("y.copy").alias("centre"), F.col("y.label").alias("of")).distinct()
 
 
 def _linked_copies(rows: DataFrame, signed: DataFrame, similarity: float, scratch: ScratchTables) -> DataFrame:
@@ -225,19 +236,12 @@ def _linked_copies(rows: DataFrame, signed: DataFrame, similarity: float, scratc
     wanted = signed.groupBy("copy").agg(F.min("doc_id").alias("doc_id")).join(members, "copy", "left_semi")
     shingles = scratch.store(_shingles(rows, wanted), "shingles")
 
-    labels = None
-    random = [F.xxhash64(F.lit(k), "band", "copy") for k in range(RANDOM_CENTRES)]
-    steps = (
-        lambda m: _centre_pairs(m, [F.col("meets")]),
-        lambda m: _centre_pairs(m, random),
-        lambda m: _small_bucket_pairs(m).union(_large_bucket_pairs(m, shingles, similarity)),
-    )
-    for k, pairs_of in enumerate(steps):
-        known = members.withColumn("label", F.col("copy")) if labels is None else members.join(labels, "copy", "left").withColumn("label", F.coalesce("label", "copy"))
-        links = scratch.store(_verified(pairs_of(known), shingles, similarity), f"links-{k}")
-        if labels is None or not links.isEmpty():
-            labels = reliable_checkpoint(_merged(labels, links))
-    return labels
+    links = scratch.store(_verified(_centre_pairs(members), shingles, similarity), "centre-links")
+    labels = reliable_checkpoint(_merged(None, links))
+    known = members.join(labels, "copy", "left").withColumn("label", F.coalesce("label", "copy"))
+    pairs = _small_bucket_pairs(known).union(_large_bucket_pairs(known, shingles, similarity, scratch.store))
+    links = scratch.store(_verified(pairs, shingles, similarity), "other-links")
+    return labels if links.isEmpty() else reliable_checkpoint(_merged(labels, links))
 
 
 def _document_key(doc_id: str, text: str) -> list[Column]:
