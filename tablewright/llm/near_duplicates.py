@@ -17,7 +17,7 @@ What verifies joins the centre's class.  In buckets of up to ``SMALL`` texts,
 those that are still in different classes are all compared.
 
 In larger buckets an exact filter finds the pairs that may still be missing.  A
-text is listed by its differences from the centre: the shingles that only one
+text is listed by its differences from a centre: the shingles that only one
 of the two has.  If two texts are similar and the centre is not similar to both,
 they share a good part of their differences, and so one of those that are
 rarest in the bucket.  Only texts that do are compared, so many texts with
@@ -184,6 +184,10 @@ def _large_bucket_pairs(
     """The texts of large buckets that are in different classes and may be
     similar, in pairs.  Texts similar to their bucket's centre are in its class.
 
+    Buckets whose centres are in one class share the centre that meets most
+    others, so that a text of many buckets is listed once.  Texts that turn out
+    to be similar to it are paired with it.
+
     Sets of sizes a and b are similar if at most ``part * (a + b)`` elements are
     in only one of them.  Two texts with d and e differences from the centre
     therefore have at least ``(d - part * a + e - part * b) / 2`` of these in
@@ -194,16 +198,19 @@ def _large_bucket_pairs(
     large = members.filter(F.col("n") > SMALL)
     first = F.max(F.struct("meets", "copy", "label")).alias("first")
     mixed = large.groupBy("band").agg(first, F.min("label").alias("a"), F.max("label").alias("z")).filter("a != z")
-    placed = large.join(mixed.select("band", F.col("first.copy").alias("centre"), F.col("first.label").alias("home")), "band")
-    placed = placed.select("centre", "copy", "label", (F.col("label") != F.col("home")).alias("apart")).distinct()
+    mixed = mixed.select("band", "first", F.col("first.label").alias("home"))
+    centres = mixed.groupBy("home").agg(F.max("first")["copy"].alias("centre"))
+    placed = large.join(mixed.join(centres, "home"), "band").select("centre", "home", "copy", "label").distinct()
 
     others = shingles.select(F.col("copy").alias("centre"), F.col("shingles").alias("others"))
     differences = F.concat(F.array_except("shingles", "others"), F.array_except("others", "shingles"))
     texts = placed.join(shingles, "copy").join(others, "centre").select(
-        "centre", "copy", "label", "apart", differences.alias("differences"),
+        "centre", "home", "copy", "label", differences.alias("differences"),
         (F.size(differences) - part * F.size("shingles")).alias("excess"), (part * F.size("others")).alias("near"),
     )
-    texts = store(texts, "differences")
+    away = F.col("label") != F.col("home")
+    texts = store(texts.withColumn("apart", away & (F.col("excess") > F.col("near") - 1e-6)), "differences")
+    found = texts.filter(away & (F.col("excess") <= F.col("near") + 1e-6)).select("copy", "label", "centre", F.col("home").alias("of"))
     each = texts.select("centre", "copy", F.explode("differences").alias("shingle"))
     shared = each.groupBy("centre", "shingle").agg(F.count(F.lit(1)).alias("texts")).filter("texts > 1")
     frequent_first = F.sort_array(F.collect_list(F.struct("texts", "shingle")), asc=False)
@@ -211,7 +218,7 @@ def _large_bucket_pairs(
     entries = texts.drop("differences").join(listed, ["centre", "copy"]).select(
         "centre", "copy", "label", "apart", "excess", "near", F.posexplode("listed.shingle").alias("behind", "shingle")
     )
-    # A text apart may match any other; one of the centre's class only those apart.
+    # A text apart may match any other; all others only those apart.
     least = (F.col("excess") + F.when(F.col("apart"), -F.col("near")).otherwise(F.col("near"))) / 2
     entries = store(entries.filter(F.col("behind") + 1 >= least - 1e-6), "entries")
     met = (
@@ -222,7 +229,8 @@ def _large_bucket_pairs(
         & (F.least("x.behind", "y.behind") + 1 >= (F.col("x.excess") + F.col("y.excess")) / 2 - 1e-6)
     )
     pairs = entries.filter("apart").alias("x").join(entries.alias("y"), met)
-    return pairs.select("x.copy", "x.label", F.col("y.copy").alias("centre"), F.col("y.label").alias("of")).distinct()
+    pairs = pairs.select("x.copy", "x.label", F.col("y.copy").alias("centre"), F.col("y.label").alias("of"))
+    return pairs.union(found).distinct()
 
 
 def _linked_copies(rows: DataFrame, signed: DataFrame, similarity: float, scratch: ScratchTables) -> DataFrame:

@@ -173,6 +173,25 @@ def test_large_buckets_lose_no_similar_pair(spark):
     assert len(got) < 10 * len(similar)
 
 
+def test_buckets_of_one_class_list_a_text_once(spark):
+    rng = random.Random(5)
+    base = list(range(200))
+    sets = [base, base[:198] + [900, 901]]  # the centres of two buckets, in one class
+    sets += [base[4:] + [1000 + k for k in range(4)]]  # not known to be similar to the first centre yet
+    for k in range(6):
+        own = rng.sample(base, 165) + list(range(2000 + 50 * k, 2030 + 50 * k))
+        sets += [own, own[3:]]
+    label = [0, 0, *range(2, len(sets))]
+    rows = [(7, k, -k) for k in range(len(sets)) if k != 2] + [(8, k, -k) for k in range(1, len(sets))]
+    members = spark.createDataFrame([(band, k, near_duplicates.SMALL + 1, meets, label[k]) for band, k, meets in rows], "band long, copy int, n long, meets long, label int")
+    shingles = spark.createDataFrame(list(enumerate(sets)), "copy int, shingles array<int>")
+    stored = {}
+    pairs = near_duplicates._large_bucket_pairs(members, shingles, 0.8, lambda df, name: stored.setdefault(name, df))
+    got = {frozenset((r["copy"], r["centre"])) for r in pairs.collect()}
+    assert {frozenset((k, k + 1)) for k in range(3, len(sets), 2)} | {frozenset((0, 2))} <= got
+    assert stored["differences"].count() == len(sets)
+
+
 def test_mix_meets_targets(spark):
     rows = [(k, " ".join(["w"] * (1 + k * 37 % 90)), ["a", "b", "c", None][k % 4]) for k in range(400)] + [(900, None, "a")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
